@@ -60,7 +60,7 @@ def _packed_key(df: DataFrame, minute_ms: Column, time_col: str, order_cols) ->
 
 def ohlcv(trades: DataFrame, order_by=("seq",), *, symbol: str = "s", price: str = "p",
           time: str = "t", volume: str = "v", unique_order: bool = True,
-          ntz: bool = False, extra_keys=()) -> DataFrame:
+          ntz: bool = False, extra_keys=(), event_time: str | None = None) -> DataFrame:
     """One bar per symbol and UTC minute of trades.
 
     * trades with a null symbol or time are left out; repeated trades count;
@@ -75,6 +75,10 @@ def ohlcv(trades: DataFrame, order_by=("seq",), *, symbol: str = "s", price: str
     ``extra_keys`` are grouped on as well (a poll or batch number).
     Output: *extra_keys, symbol, timestamp, open, high, low, close, volume;
     timestamp is an instant, or UTC wall time as TIMESTAMP_NTZ with ``ntz``.
+
+    On a stream, pass the TIMESTAMP column ``event_time`` (the instant of
+    ``time``): groups are then one-minute event-time windows, so a watermark
+    on that column bounds the state and drops late trades.
     """
     order_by = list(order_by)
     base = trades.where(F.col(symbol).isNotNull() & F.col(time).isNotNull())
@@ -94,8 +98,14 @@ def ohlcv(trades: DataFrame, order_by=("seq",), *, symbol: str = "s", price: str
         opening = F.min("_key")["p"]
         closing = F.max("_key")["p"]
     stamp = timecols.ntz_from_ms(F.col("_minute")) if ntz else timecols.instant_from_ms(F.col("_minute"))
+    if event_time is not None:
+        cols.append(F.col(event_time))
+        bucket = F.window(event_time, "1 minute").alias("_window")
+        stamp = F.col("_window.start")
+    else:
+        bucket = F.col("_minute")
     return (base.select(*cols)
-            .groupBy(*extra_keys, "_sym", "_minute")
+            .groupBy(*extra_keys, "_sym", bucket)
             .agg(opening.alias("open"), F.max("_p").alias("high"), F.min("_p").alias("low"),
                  closing.alias("close"), F.coalesce(F.sum("_v"), F.lit(0.0)).alias("volume"))
             .where(F.col("high").isNotNull())

@@ -65,6 +65,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging output)."""
     fs, jpath = _fs(spark, path)

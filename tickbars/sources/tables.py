@@ -9,22 +9,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars import schemas
+from tickbars.session import is_file
 
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a folder, or over a single landed file (its
+    folder, filtered to that file name)."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def read_table(spark: SparkSession, base: str, name: str, *, stream: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table under its declared schema, as a batch or a stream."""
     schema = schemas.TABLES[name]
     path = table_path(base, name)
     if stream:
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return stream_parquet(spark, path, schema, max_files_per_trigger)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -36,8 +46,5 @@ def read_frames(spark: SparkSession, path: str, *, stream: bool = False,
     folder is delivered once; the checkpoint of the consuming query records which.
     """
     if stream:
-        reader = spark.readStream.schema(schemas.FEED_FRAMES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return stream_parquet(spark, path, schemas.FEED_FRAMES, max_files_per_trigger)
     return spark.read.schema(schemas.FEED_FRAMES).parquet(path)
