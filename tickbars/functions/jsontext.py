@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 # JSON whitespace followed by '{': a valid JSON text that starts this way is an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# A text that opens an object or array must also close it as its last
+# non-blank character; the parser stops after the first value and would
+# otherwise accept trailing junk.
+_CLOSED = r"(?s)^[ \t\r\n]*(\{.*\}|\[.*\]|[^\[{].*)[ \t\r\n]*$"
 
 
 def parse(text: Column) -> Column:
     """VARIANT of a JSON text, or null when the text is not JSON (empty included)."""
-    return F.try_parse_json(text)
+    return F.when(text.rlike(_CLOSED), F.try_parse_json(text))
 
 
 def is_object(text: Column, variant: Column) -> Column:
