@@ -18,7 +18,7 @@ from tickbars.operators import audit, frames as frame_ops, polls, reads, trades
 from tickbars.operators import bars as bar_ops
 from tickbars.operators.watchlist import keep_watched
 from tickbars.sources import bar_table
-from tickbars.sources.tables import read_frames, read_table, table_path
+from tickbars.sources.tables import read_frames, read_table, spread, table_path
 from tickbars.session import new_work_dir
 
 DEFAULT_SYMBOL = "VANTRA:FFFHUSDT"
@@ -35,29 +35,34 @@ def frames_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_frames(spark, table_path(data_dir, "feed_frames"))
 
 
+def frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed frames, spread over the cluster for parsing."""
+    return spread(frames_source(spark, data_dir))
+
+
 def frames_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's envelope: its type and its data elements as JSON texts."""
-    return frame_ops.parse_frames(frames_source(spark, data_dir))
+    return frame_ops.parse_frames(frames(spark, data_dir))
 
 
 def frames_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's kind (trade, ping, unknown, malformed, invalid) and trade count."""
-    return frame_ops.route_frames(frames_source(spark, data_dir))
+    return frame_ops.route_frames(frames(spark, data_dir))
 
 
 def frames_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames that cannot be handled, with the reason, value unchanged."""
-    return frame_ops.reject_frames(frames_source(spark, data_dir))
+    return frame_ops.reject_frames(frames(spark, data_dir))
 
 
 def frame_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade element of trade frames, keyed by (frame_id, pos)."""
-    return frame_ops.trade_elements(frames_source(spark, data_dir))
+    return frame_ops.trade_elements(frames(spark, data_dir))
 
 
 def frame_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames and carried trades per frame kind."""
-    return frame_ops.frame_kind_counts(frames_source(spark, data_dir))
+    return frame_ops.frame_kind_counts(frames(spark, data_dir))
 
 
 def watched_frame_trades(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def watched_frame_trades(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
 def frames_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed frames straight to one-minute bars: watched trade elements, typed
     like topic messages (rejects dropped), ordered by (t, frame_id, pos)."""
-    items = frame_ops.explode_trades(frames_source(spark, data_dir))
+    items = frame_ops.explode_trades(frames(spark, data_dir))
     texts = frame_ops.element_texts(items, *FRAME_ORDER)
     watched = keep_watched(texts.withColumn("_symbol", F.when(F.col("_obj"), F.col("_s"))),
                            read_table(spark, data_dir, "watchlist"), "_symbol").drop("_symbol")
@@ -81,7 +86,7 @@ def frames_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- trade records
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trade_ticks")
+    return spread(read_table(spark, data_dir, "trade_ticks"))
 
 
 def trades_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +127,7 @@ def bars_checked(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- trade topic
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trade_messages")
+    return spread(read_table(spark, data_dir, "trade_messages"))
 
 
 def topic_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +220,7 @@ def resumed_bars(spark: SparkSession, data_dir: str, group_id: str = "bar-builde
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set-aside frames and messages by source and reason."""
-    return audit.reject_summary(frame_ops.route_frames(frames_source(spark, data_dir)),
+    return audit.reject_summary(frame_ops.route_frames(frames(spark, data_dir)),
                                 normalized_messages(spark, data_dir, keep=()))
 
 

@@ -48,3 +48,20 @@ def read_frames(spark: SparkSession, path: str, *, stream: bool = False,
     if stream:
         return stream_parquet(spark, path, schemas.FEED_FRAMES, max_files_per_trigger)
     return spark.read.schema(schemas.FEED_FRAMES).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that yields fewer splits than the cluster has cores.
+
+    A small landed table in one file with one row group is read by one task;
+    the per-row decoding that follows would then run on one core. Such a scan
+    is dealt round-robin over ``defaultParallelism`` partitions. A scan of a
+    large table already has more splits than cores and is left as it is;
+    streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
