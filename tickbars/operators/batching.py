@@ -1,0 +1,81 @@
+"""Worker batches as a polling consumer forms them.
+
+The consumer reads the topic in arrival order and hands a batch to the
+transform when it holds ``max_messages`` messages, or earlier when
+``idle_ms`` pass without a new message. Replaying that rule over a landed
+topic is a scan over the arrival order, done here in two levels so no task
+holds more than one slice of the topic:
+
+1. the topic is range-partitioned on the arrival key into ordered slices of
+   similar size (the key is unique, so even a burst of equal timestamps is
+   split);
+2. window functions number the messages and find idle gaps inside each slice;
+3. a summary of each slice (one row per slice, so at most the number of
+   shuffle partitions) carries counts, the last arrival time and the last
+   batch start across slice boundaries.
+
+The numbered slices are checkpointed, so this operator needs
+``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+ARRIVAL = ["_us", "partition", "offset"]
+
+
+def idle_timeout_batches(messages: DataFrame, max_messages: int = 100, idle_ms: int = 5000,
+                         slices: int | None = None) -> DataFrame:
+    """Assign each message (each (topic, partition, offset) once) to a batch.
+
+    Arrival order is broker time, then partition and offset. A batch starts at
+    the first message, at every message arriving ``idle_ms`` or more after the
+    previous one, and after every ``max_messages`` messages of a run without
+    such a gap. Output: topic, partition, offset, timestamp, arrival (0-based
+    position in arrival order), batch_id (arrival position of the batch's first
+    message) and pos (position inside the batch).
+    """
+    slices = slices or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = (messages.select("topic", "partition", "offset", "timestamp")
+            .dropDuplicates(["topic", "partition", "offset"])
+            .withColumn("_us", F.unix_micros("timestamp")))
+    ranged = base.repartitionByRange(slices, *ARRIVAL).withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice").orderBy(*ARRIVAL)
+    # Range bounds come from a sample, so the slices are written once (a
+    # reliable checkpoint under spark.checkpoint.dir): every later branch and
+    # any retried task then sees the same slices.
+    numbered = (ranged.withColumn("_rn", F.row_number().over(in_slice) - 1)
+                .withColumn("_prev_us", F.lag("_us").over(in_slice))
+                .checkpoint())
+
+    summary = numbered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"), F.max("_us").alias("_last_us"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        "_slice",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+        F.lag("_last_us").over(Window.orderBy("_slice")).alias("_prev_slice_us"))
+
+    gap_us = idle_ms * 1000
+    located = numbered.join(F.broadcast(carried), "_slice").select(
+        "topic", "partition", "offset", "timestamp", "_slice", *ARRIVAL[:1],
+        (F.col("_rows_before") + F.col("_rn")).alias("arrival"),
+        F.coalesce("_prev_us", "_prev_slice_us").alias("_prev"))
+    starts = located.withColumn(
+        "_run_start",
+        F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") >= F.lit(gap_us)), F.col("arrival")))
+
+    in_slice_arrival = Window.partitionBy("_slice").orderBy("arrival").rowsBetween(Window.unboundedPreceding, 0)
+    with_local = starts.withColumn("_local_start", F.max("_run_start").over(in_slice_arrival))
+    last_starts = with_local.groupBy("_slice").agg(F.max("_run_start").alias("_slice_start"))
+    carried_start = last_starts.select(
+        "_slice", F.max("_slice_start").over(before).alias("_start_before"))
+    run_start = F.coalesce("_local_start", "_start_before")
+    offset_in_run = F.col("arrival") - run_start
+    chunk_start = run_start + F.floor(offset_in_run / F.lit(max_messages)) * F.lit(max_messages)
+    return (with_local.join(F.broadcast(carried_start), "_slice")
+            .select("topic", "partition", "offset", "timestamp", "arrival",
+                    chunk_start.cast("bigint").alias("batch_id"),
+                    (F.col("arrival") - chunk_start).cast("int").alias("pos")))

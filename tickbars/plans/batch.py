@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators import audit, frames as frame_ops, polls, reads, trades as trade_ops
+from tickbars.operators import audit, batching, frames as frame_ops, polls, reads, trades as trade_ops
 from tickbars.operators import bars as bar_ops
 from tickbars.operators.watchlist import keep_watched
 from tickbars.sources import bar_table
@@ -205,6 +205,13 @@ def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("topic", "partition", "offset", "poll_id", "reason", "value"))
 
 
+def idle_timeout_batches(spark: SparkSession, data_dir: str, max_messages: int = 100,
+                         idle_ms: int = 5000) -> DataFrame:
+    """Worker batches of the landed topic: up to 100 messages, closed early
+    after five seconds without a new message."""
+    return batching.idle_timeout_batches(messages(spark, data_dir), max_messages, idle_ms)
+
+
 def offsets_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag of every consumer group on every topic partition."""
     return audit.offsets_lag(messages(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"))
