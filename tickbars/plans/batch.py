@@ -198,6 +198,22 @@ def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) ->
                     F.timestamp_millis("watermark_ms").alias("watermark")))
 
 
+def late_trades_per_poll(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) -> DataFrame:
+    """Per poll with accepted trades: how many there were and how many a
+    lateness bound of ``delay_ms`` drops (the watermarked worker's count)."""
+    marked = polls.late_trades(accepted_trades(spark, data_dir), delay_ms)
+    return (marked.groupBy("poll_id")
+            .agg(F.count(F.lit(1)).alias("trades"), F.count(F.when(F.col("late"), 1)).alias("late"),
+                 F.max("watermark_ms").alias("watermark_ms"))
+            .select("poll_id", "trades", "late", F.timestamp_millis("watermark_ms").alias("watermark")))
+
+
+def bars_refused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of the trade topic that the storage rules refuse, with the reason."""
+    checked = bar_ops.check_bars(bar_ops.to_storage(topic_bars(spark, data_dir)))
+    return checked.where(F.col("reason").isNotNull())
+
+
 def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages with reason and value unchanged, each once."""
     typed = trade_ops.normalize_messages(messages(spark, data_dir), keep=("poll_id", "value"))
