@@ -14,8 +14,8 @@ holds more than one slice of the topic:
    shuffle partitions) carries counts, the last arrival time and the last
    batch start across slice boundaries.
 
-The numbered slices are checkpointed, so this operator needs
-``spark.checkpoint.dir``.
+The numbered slices are staged under ``spark.checkpoint.dir``, which this
+operator therefore needs.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickbars.sources.staging import stage
+
 ARRIVAL = ["_us", "partition", "offset"]
 
 
@@ -39,17 +41,15 @@ def idle_timeout_batches(messages: DataFrame, max_messages: int = 100, idle_ms:
     message) and pos (position inside the batch).
     """
     slices = slices or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = (messages.select("topic", "partition", "offset", "timestamp")
-            .dropDuplicates(["topic", "partition", "offset"])
+    base = (messages.select("topic", "partition", "offset", "timestamp").distinct()
             .withColumn("_us", F.unix_micros("timestamp")))
     ranged = base.repartitionByRange(slices, *ARRIVAL).withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy("_slice").orderBy(*ARRIVAL)
-    # Range bounds come from a sample, so the slices are written once (a
-    # reliable checkpoint under spark.checkpoint.dir): every later branch and
-    # any retried task then sees the same slices.
-    numbered = (ranged.withColumn("_rn", F.row_number().over(in_slice) - 1)
-                .withColumn("_prev_us", F.lag("_us").over(in_slice))
-                .checkpoint())
+    # Range bounds come from a sample, so the slices are staged once under
+    # spark.checkpoint.dir: every later branch and any retried task then sees
+    # the same slices.
+    numbered = stage(ranged.withColumn("_rn", F.row_number().over(in_slice) - 1)
+                     .withColumn("_prev_us", F.lag("_us").over(in_slice)), "arrival-slices")
 
     summary = numbered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"), F.max("_us").alias("_last_us"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,14 +18,21 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 REJECT_REASONS = ["malformed", "no_symbol", "bad_time", "bad_number"]
 
 
-def consume_messages(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once.
-
-    Landing can repeat a message; its copies are identical, so any one is kept.
-    The aggregate runs a map-side partial step first, so even a message landed
-    very many times collapses before the shuffle.
+def each_once(rows: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once, for rows derived only from the message.
+
+    Landing can repeat a message, and its copies are identical rows, so they
+    are removed with a DISTINCT over whole rows: a hash aggregate with a
+    map-side partial step, so even a message landed very many times collapses
+    before the shuffle. (Keeping one row per key with other columns carried
+    would need a sort aggregate.)
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return rows.distinct()
+
+
+def consume_messages(messages: DataFrame) -> DataFrame:
+    """The landed topic with each (topic, partition, offset) once."""
+    return each_once(messages)
 
 
 def _decoded(messages: DataFrame, keep, value: str = "value") -> DataFrame:

@@ -20,6 +20,7 @@ from tickbars.operators.watchlist import keep_watched
 from tickbars.sources import bar_table
 from tickbars.sources.tables import read_frames, read_table, spread, table_path
 from tickbars.session import new_work_dir
+from tickbars.sources.staging import stage
 
 DEFAULT_SYMBOL = "VANTRA:FFFHUSDT"
 DEFAULT_RANGE = (dt.datetime(2026, 2, 3, 12, 0, tzinfo=dt.timezone.utc),
@@ -143,7 +144,7 @@ def normalized_messages(spark: SparkSession, data_dir: str, keep=("poll_id",)) -
     and the shuffle carries typed columns instead of raw payloads.
     """
     typed = trade_ops.normalize_messages(messages(spark, data_dir), keep=keep)
-    return typed.dropDuplicates(trade_ops.MESSAGE_KEY)
+    return trade_ops.each_once(typed)
 
 
 def accepted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +183,7 @@ def poll_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: messages, accepted trades, rejects and bars."""
-    return audit.batch_counts(normalized_messages(spark, data_dir))
+    return audit.batch_counts(stage(normalized_messages(spark, data_dir), "normalized"))
 
 
 def partial_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def partial_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) -> DataFrame:
     """Trades a two-minute lateness bound drops, with the watermark they met."""
-    marked = polls.late_trades(accepted_trades(spark, data_dir), delay_ms)
+    marked = polls.late_trades(stage(accepted_trades(spark, data_dir), "accepted"), delay_ms)
     return (marked.where("late")
             .select("topic", "partition", "offset", "poll_id", F.col("s").alias("symbol"), "t",
                     F.timestamp_millis("watermark_ms").alias("watermark")))
@@ -201,7 +202,7 @@ def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) ->
 def late_trades_per_poll(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) -> DataFrame:
     """Per poll with accepted trades: how many there were and how many a
     lateness bound of ``delay_ms`` drops (the watermarked worker's count)."""
-    marked = polls.late_trades(accepted_trades(spark, data_dir), delay_ms)
+    marked = polls.late_trades(stage(accepted_trades(spark, data_dir), "accepted"), delay_ms)
     return (marked.groupBy("poll_id")
             .agg(F.count(F.lit(1)).alias("trades"), F.count(F.when(F.col("late"), 1)).alias("late"),
                  F.max("watermark_ms").alias("watermark_ms"))
@@ -217,8 +218,8 @@ def bars_refused(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages with reason and value unchanged, each once."""
     typed = trade_ops.normalize_messages(messages(spark, data_dir), keep=("poll_id", "value"))
-    return (trade_ops.rejected(typed).dropDuplicates(trade_ops.MESSAGE_KEY)
-            .select("topic", "partition", "offset", "poll_id", "reason", "value"))
+    return trade_ops.each_once(trade_ops.rejected(typed).select(
+        "topic", "partition", "offset", "poll_id", "reason", "value"))
 
 
 def idle_timeout_batches(spark: SparkSession, data_dir: str, max_messages: int = 100,
@@ -237,7 +238,7 @@ def resumed_bars(spark: SparkSession, data_dir: str, group_id: str = "bar-builde
     """Bars of the messages a restarted worker of ``group_id`` has not consumed."""
     pending = audit.unconsumed(messages(spark, data_dir),
                                read_table(spark, data_dir, "consumer_offsets"), group_id)
-    typed = trade_ops.normalize_messages(pending).dropDuplicates(trade_ops.MESSAGE_KEY)
+    typed = trade_ops.each_once(trade_ops.normalize_messages(pending))
     return bar_ops.ohlcv(trade_ops.accepted(typed), order_by=MESSAGE_ORDER)
 
 
@@ -329,7 +330,7 @@ def bars_etl_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_etl_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) -> DataFrame:
     """The topic-to-table job under a lateness bound, replayed poll by poll:
     late trades are left out and every other accepted trade folds into its bar."""
-    marked = polls.late_trades(accepted_trades(spark, data_dir), delay_ms)
+    marked = polls.late_trades(stage(accepted_trades(spark, data_dir), "accepted"), delay_ms)
     on_time = marked.where(~F.col("late"))
     new = bar_ops.storable(bar_ops.ohlcv(on_time, order_by=MESSAGE_ORDER))
     return upsert_and_read(spark, data_dir, new, "watermark")
