@@ -74,11 +74,13 @@ def test_split_minute_and_late_trade(spark, scratch, mode, lateness, first, seco
     table = f"{scratch}/bars"
     bar_table.create_bar_table(spark, table)
     stream = stream_parquet(spark, f"{scratch}/topic", schemas.TRADE_MESSAGES, max_files_per_trigger=1)
-    job = start_bars(spark, stream, table, f"{scratch}/ckpt", mode=mode, lateness=lateness, trigger=DRAIN)
+    job = start_bars(spark, stream, table, f"{scratch}/ckpt", mode=mode, lateness=lateness, trigger=DRAIN,
+                     late_path=f"{scratch}/late")
     job.await_all()
     assert bars_of(spark, table) == {("X", M0): first, ("X", M10): second}
     if lateness:
         assert sum(n for _, n in job.late_trades_dropped()) == 1
+        assert [r.offset for r in spark.read.parquet(f"{scratch}/late").collect()] == [4]
 
 
 def test_restart_resumes_from_checkpoint(spark, scratch):
@@ -146,3 +148,19 @@ def test_ingest_resume_publishes_each_trade_once(spark, scratch):
     assert rejects == [(10, "malformed"), (21, "invalid")]
     batch = watched_messages(spark.read.schema(schemas.FEED_FRAMES).parquet(folder), watchlist)
     assert batch.count() == len(got)
+
+
+def test_late_trades_and_commits_are_recorded(spark, scratch):
+    from tickbars.streaming.progress import start_commit_log, start_late_trades
+    land_messages(f"{scratch}/topic", [[trade(off, p, v)] for off, p, v in SPLIT])
+
+    def stream():
+        return stream_parquet(spark, f"{scratch}/topic", schemas.TRADE_MESSAGES, max_files_per_trigger=1)
+
+    start_late_trades(spark, stream(), f"{scratch}/late", f"{scratch}/ckpt", trigger=DRAIN).awaitTermination()
+    late = [(r.offset, r.t, r.watermark) for r in spark.read.parquet(f"{scratch}/late").collect()]
+    assert late == [(4, T0 + 3000, dt.datetime(2023, 3, 15, 13, 28, 1))]
+    start_commit_log(spark, stream(), f"{scratch}/commits", f"{scratch}/ckpt", "bar-builder",
+                     trigger=DRAIN).awaitTermination()
+    commits = sorted((r.poll_id, r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/commits").collect())
+    assert commits == [(i, 0, i + 1) for i in range(5)]

@@ -154,3 +154,20 @@ def test_idle_timeout_batches(spark, sf001):
         prev = us
     check(batch.idle_timeout_batches(spark, sf001), ["topic", "partition", "offset", "arrival", "batch_id", "pos"],
           expected)
+
+
+def test_kafka_starting_offsets_follow_commits(spark, sf001, landed):
+    import json
+    from tickbars.streaming.progress import kafka_starting_offsets
+    offsets = landed[3]
+    text = kafka_starting_offsets(batch.messages(spark, sf001),
+                                  batch.read_table(spark, sf001, "consumer_offsets"), "bar-builder", "raw_trades")
+    got = {int(k): v for k, v in json.loads(text)["raw_trades"].items()}
+    position = {}
+    for group, part, off, at in offsets:
+        if group == "bar-builder" and (part not in position or (at, off) > position[part][0]):
+            position[part] = ((at, off), off)
+    smallest = {}
+    for (tp, pa, of) in landed[0]:
+        smallest[pa] = min(smallest.get(pa, of), of)
+    assert got == {pa: (position[pa][1] if pa in position else smallest[pa]) for pa in smallest}
