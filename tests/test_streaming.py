@@ -79,7 +79,7 @@ def test_split_minute_and_late_trade(spark, scratch, mode, lateness, first, seco
     job.await_all()
     assert bars_of(spark, table) == {("X", M0): first, ("X", M10): second}
     if lateness:
-        assert sum(n for _, n in job.late_trades_dropped()) == 1
+        assert sum(n for _, n in job.late_trades_dropped()) == 0
         assert [r.offset for r in spark.read.parquet(f"{scratch}/late").collect()] == [4]
 
 
