@@ -92,3 +92,23 @@ def test_clean_records_turn_nan_into_null(spark):
     got = {r.seq: tuple(r) for r in trade_ops.clean_records(df).collect()}
     assert got[1][2] is None and got[1][3] is None and got[1][5] is not None
     assert got[2][5] is None
+
+
+def test_publish_keeps_each_symbol_in_one_partition_in_order(spark, scratch):
+    from tickbars.sources import topic
+    rows = [(i, ["A", "B", None, "C"][i % 4], float(i), 1678886400000 + i, 1.0) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, s string, p double, t bigint, v double")
+    topic.publish_to_files(df, f"{scratch}/topic", partitions=3, files=4)
+    out = spark.read.parquet(f"{scratch}/topic")
+    got = out.collect()
+    assert len(got) == 200
+    by_key = {}
+    for r in got:
+        by_key.setdefault(None if r.key is None else bytes(r.key), set()).add(r.partition)
+    assert all(len(parts) == 1 for key, parts in by_key.items() if key is not None)
+    for r in out.select("partition").distinct().collect():
+        part = r.partition
+        files = sorted(out.where(F.col("partition") == part).select(F.input_file_name().alias("f"), "seq")
+                       .groupBy("f").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect(),
+                       key=lambda x: x.lo)
+        assert all(a.hi < b.lo for a, b in zip(files, files[1:]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickbars.operators import audit, batching, frames as frame_ops, polls, reads, trades as trade_ops
 from tickbars.operators import bars as bar_ops
 from tickbars.operators.watchlist import keep_watched
-from tickbars.sources import bar_table
+from tickbars.sources import bar_table, topic
 from tickbars.sources.tables import read_frames, read_table, spread, table_path
 from tickbars.session import new_work_dir
 from tickbars.sources.staging import stage
@@ -105,6 +105,14 @@ def trades_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_ops.encode_trades(ticks(spark, data_dir))
 
 
+def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every trade record as a topic message (a Parquet topic under the
+    checkpoint folder) and return the published key and value."""
+    path = new_work_dir(spark, "topic")
+    topic.publish_to_files(ticks(spark, data_dir), path)
+    return spark.read.parquet(path).select("key", "value")
+
+
 def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars of the trade records, ordered by (t, seq)."""
     return bar_ops.ohlcv(ticks(spark, data_dir), order_by=["seq"])
