@@ -2,7 +2,7 @@
 
 import json
 
-from tests import reference
+from tests import brute_force
 from tickbars.operators import frames as frame_ops
 
 FRAMES = [
@@ -36,7 +36,7 @@ def test_route_every_branch(spark):
     got = {r.frame_id: (r.kind, r.n_trades) for r in frame_ops.route_frames(frames(spark)).collect()}
     assert [got[i][0] for i in range(len(FRAMES))] == KINDS
     for i, value in enumerate(FRAMES):
-        assert got[i] == reference.frame_kind(value), value
+        assert got[i] == brute_force.frame_kind(value), value
 
 
 def test_rejects_keep_value_and_reason(spark):

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from tests import compare, reference as ref
+from tests import brute_force as ref, compare
 from tickbars.plans import batch
 
 COLS = ["timestamp", "symbol", "open", "high", "low", "close", "volume", "bar_date"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests import reference
+from tests import brute_force
 from tickbars.operators import trades as trade_ops
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, value binary, poll_id bigint"
@@ -39,10 +39,10 @@ def messages(spark, values=VALUES):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
 
-def test_normalize_matches_reference(spark):
+def test_normalize_matches_brute_force(spark):
     got = {r.offset: (r.reason, r.s, r.p, r.t, r.v)
            for r in trade_ops.normalize_messages(messages(spark)).dropDuplicates(trade_ops.MESSAGE_KEY).collect()}
-    expected = {i: reference.normalize(v) for i, v in enumerate(VALUES)}
+    expected = {i: brute_force.normalize(v) for i, v in enumerate(VALUES)}
     assert got == expected
 
 
@@ -56,7 +56,7 @@ def test_decode_keeps_number_text(spark):
     got = {r.offset: (r.malformed, r.s, r.p, r.t, r.v)
            for r in trade_ops.decode_messages(messages(spark)).collect()}
     for i, value in enumerate(VALUES):
-        ok, s, p, t, v = reference.decode(value)
+        ok, s, p, t, v = brute_force.decode(value)
         assert got[i] == (not ok, s, p, t, v), value
     assert got[12][3] == "1.770049505061e+12"
     assert got[16][4] == "9.8e-05"
