@@ -171,3 +171,37 @@ def test_kafka_starting_offsets_follow_commits(spark, sf001, landed):
     for (tp, pa, of) in landed[0]:
         smallest[pa] = min(smallest.get(pa, of), of)
     assert got == {pa: (position[pa][1] if pa in position else smallest[pa]) for pa in smallest}
+
+
+def test_storage_jobs_over_trade_records(spark, sf001, landed):
+    from decimal import Decimal
+    stored = landed[2]
+    ticks = duckdb.sql(f"SELECT seq, s, p, t, v FROM '{sf001}/trade_ticks.parquet'").fetchall()
+    computed = ref.bars([(s, t, seq, p, v) for seq, s, p, t, v in ticks])
+    keep = ref.storable(computed)
+    check(batch.ticks_backfill(spark, sf001), COLS, final_table(stored, keep))
+
+    def rounded(x, limit):
+        return ref.stored_value(x, limit)
+    as_stored = []
+    for (s, m), (o, h, lo, c, v) in computed.items():
+        prices = [rounded(x, ref.PRICE_LIMIT) for x in (o, h, lo, c)]
+        vol = rounded(v, ref.VOLUME_LIMIT)
+        as_stored.append((s, ref.instant(m), *prices, vol, None not in prices and vol is not None))
+    check(batch.bars_as_stored(spark, sf001), ["symbol", "timestamp", "open", "high", "low", "close", "volume", "fits"],
+          as_stored)
+    reasons = []
+    for s, ts, o, h, lo, c, v, fits in as_stored:
+        reason = "out_of_range" if not fits else ("symbol_too_long" if len(s) > 50 else None)
+        reasons.append((s, ts, reason))
+    check(batch.bars_checked(spark, sf001), ["symbol", "timestamp", "reason"], reasons)
+    recon = []
+    for key in set(stored) | set(keep):
+        s, m = key
+        if key not in stored:
+            recon.append((ref.instant(m), s, "missing", None, keep[key][4]))
+        elif key not in keep:
+            recon.append((ref.instant(m), s, "stale", stored[key][4], None))
+        elif tuple(Decimal(x) for x in stored[key]) != keep[key]:
+            recon.append((ref.instant(m), s, "different", stored[key][4], keep[key][4]))
+    check(batch.bars_reconcile(spark, sf001), ["timestamp", "symbol", "status", "stored_volume", "new_volume"], recon)

@@ -30,6 +30,7 @@ VALUES = [
     b'{"s":"A","p":{"x":1},"t":1,"v":1}',
     b'{"s":"x","p":1,"t":1,"v":1} trailing',
     b'{"v":5,"t":"1678886401000","s":"lower ","p":5}',
+    b'{"s":"A","p":"\\tNaN ","t":1678886401000,"v":"\\n1e-3\\t"}',
 ]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # A decimal number: sign, digits with an optional fraction, optional exponent.
 _DECIMAL_NUMBER = r"^[ \t\r\n]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\r\n]*$"
 _BLANK = r"^[ \t\r\n]*$"
+_NAN = r"^[ \t\r\n]*NaN[ \t\r\n]*$"
 
 # Largest accepted magnitude of an epoch-millisecond time: the greatest whole
 # number of milliseconds whose microseconds still fit in a 64-bit integer.
@@ -22,7 +23,7 @@ def number_core(text: Column) -> Column:
 
 def is_missing_number(text: Column) -> Column:
     """Null, blank or the literal ``NaN``: a missing value, not an error."""
-    return text.isNull() | text.rlike(_BLANK) | (F.trim(text) == F.lit("NaN"))
+    return text.isNull() | text.rlike(_BLANK) | text.rlike(_NAN)
 
 
 def to_double(text: Column) -> Column:
