@@ -87,6 +87,7 @@ def frames_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- trade records
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trade records as landed."""
     return spread(read_table(spark, data_dir, "trade_ticks"))
 
 
@@ -136,6 +137,7 @@ def bars_checked(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- trade topic
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed trade topic as stored, copies included."""
     return spread(read_table(spark, data_dir, "trade_messages"))
 
 
@@ -156,6 +158,7 @@ def normalized_messages(spark: SparkSession, data_dir: str, keep=("poll_id",)) -
 
 
 def accepted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trades of the topic, each message once, rejects left out."""
     return trade_ops.accepted(normalized_messages(spark, data_dir))
 
 
@@ -259,6 +262,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- stored bars
 
 def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bar table."""
     return read_table(spark, data_dir, "bars_1min")
 
 
