@@ -54,19 +54,3 @@ def written_form(raw: Column, parsed_text: Column) -> Column:
     ``1.77E12``), else the parsed member's text."""
     same = (raw != F.lit("")) & (raw.try_cast("double") == parsed_text.try_cast("double"))
     return F.when(F.coalesce(same, F.lit(False)), raw).otherwise(parsed_text)
-
-
-def member_text(text: Column, variant: Column, name: str) -> Column:
-    """Member ``name`` as text, keeping the form it has in the message.
-
-    A string gives its content without quotes; a number gives its JSON number
-    text exactly as written (``150.0``, ``1.77e+12`` and ``5`` keep their form);
-    JSON null or an absent member gives null; objects and arrays give their JSON.
-    """
-    return written_form(raw_number(text, name), F.variant_get(variant, f"$.{name}", "string"))
-
-
-def element_texts(variant: Column, name: str) -> Column:
-    """Elements of array member ``name`` as JSON texts, or null when it is not an array."""
-    items = F.try_variant_get(variant, f"$.{name}", "array<variant>")
-    return F.transform(items, lambda item: F.to_json(item))

@@ -26,16 +26,6 @@ def is_missing_number(text: Column) -> Column:
     return text.isNull() | text.rlike(_BLANK) | text.rlike(_NAN)
 
 
-def to_double(text: Column) -> Column:
-    """Numeric text to DOUBLE; missing, blank, NaN and non-numbers give null."""
-    return F.when(~is_missing_number(text), number_core(text).try_cast("double"))
-
-
-def is_bad_number(text: Column) -> Column:
-    """True for text that is present, not blank, not NaN and not a decimal number."""
-    return ~is_missing_number(text) & number_core(text).isNull()
-
-
 def exact_number(core: Column) -> Column:
     """A number core as an exact DECIMAL(38,18), or null when it does not fit."""
     return core.try_cast("decimal(38,18)")
@@ -47,15 +37,6 @@ def epoch_ms_from_exact(exact: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), exact.cast("bigint"))
 
 
-def to_epoch_ms(text: Column) -> Column:
-    """Integral epoch milliseconds from number text, or null when refused.
-
-    Exponent forms are fine (``1.77e12``); fractions (``1.5``) and magnitudes
-    above ``MAX_EPOCH_MS`` (nanosecond stamps) are refused.
-    """
-    return epoch_ms_from_exact(exact_number(number_core(text)))
-
-
 def nan_to_null(value: Column) -> Column:
     """NaN counts as missing."""
     return F.nanvl(value, F.lit(None).cast("double"))

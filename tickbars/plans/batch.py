@@ -66,13 +66,6 @@ def frame_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_ops.frame_kind_counts(frames(spark, data_dir))
 
 
-def watched_frame_trades(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Trade elements whose string member s is an active watchlist symbol:
-    frame_id, pos, symbol and payload (the element as UTF-8 JSON)."""
-    items = frame_ops.element_fields(frame_ops.explode_trades(frames))
-    return keep_watched(items, watchlist, "symbol").select("frame_id", "pos", "symbol", "payload")
-
-
 def frames_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed frames straight to one-minute bars: watched trade elements, typed
     like topic messages (rejects dropped), ordered by (t, frame_id, pos)."""
