@@ -78,6 +78,8 @@ def test_split_minute_and_late_trade(spark, scratch, mode, lateness, first, seco
                      late_path=f"{scratch}/late")
     job.await_all()
     assert bars_of(spark, table) == {("X", M0): first, ("X", M10): second}
+    counts = job.batch_counts()
+    assert len(counts) == 5 and all(c["messages"] == 1 and c["trades"] == 1 for c in counts)
     if lateness:
         assert sum(n for _, n in job.late_trades_dropped()) == 0
         assert [r.offset for r in spark.read.parquet(f"{scratch}/late").collect()] == [4]
