@@ -18,13 +18,16 @@ def table_path(base: str, name: str) -> str:
 
 def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder, or over a single landed file (its
-    folder, filtered to that file name)."""
+    folder, filtered to that file name). A single file makes micro-batches
+    that one task reads, so its rows are dealt round-robin over the cluster's
+    cores before any per-row work."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
