@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions import timecols
 from tickbars.operators import bars as bar_ops
+from tickbars.operators.watchlist import bounded_broadcast
 from tickbars.schemas import BAR_KEY, MEASURES
 
 
@@ -101,8 +102,8 @@ def resume_positions(messages: DataFrame, commits: DataFrame, group_id: str) ->
 
 def unconsumed(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Messages at or after the group's resume position of their partition."""
-    positions = resume_positions(messages, commits, group_id)
-    return (messages.join(F.broadcast(positions), "partition")
+    positions = bounded_broadcast(resume_positions(messages, commits, group_id))
+    return (messages.join(positions, "partition")
             .where(F.col("offset") >= F.col("resume_offset")).drop("resume_offset"))
 
 

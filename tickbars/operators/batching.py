@@ -59,6 +59,7 @@ def idle_timeout_batches(messages: DataFrame, max_messages: int = 100, idle_ms:
         F.lag("_last_us").over(Window.orderBy("_slice")).alias("_prev_slice_us"))
 
     gap_us = idle_ms * 1000
+    # ``carried`` and ``carried_start`` hold one row per slice: at most ``slices`` rows.
     located = numbered.join(F.broadcast(carried), "_slice").select(
         "topic", "partition", "offset", "timestamp", "_slice", *ARRIVAL[:1],
         (F.col("_rows_before") + F.col("_rn")).alias("arrival"),

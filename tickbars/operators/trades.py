@@ -1,7 +1,7 @@
 """Trades: topic messages decoded and typed, typed records cleaned, trades encoded.
 
-Every step is a narrow projection, so it runs inside one stage with the scan
-and works the same on a batch table and on a stream.
+Decoding and typing are narrow projections: they run in the stage that scans
+the messages and work the same on a batch table and on a stream.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from tickbars.operators.fence import computed_once
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
-# Reasons a topic message is set aside, in the order they are tested.
-REJECT_REASONS = ["malformed", "no_symbol", "bad_time", "bad_number"]
-
-
 def each_once(rows: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once, for rows derived only from the message.
 
@@ -135,7 +131,7 @@ def event_times(messages: DataFrame) -> DataFrame:
     Messages that are not JSON objects give no row; a refused time gives a null
     event_time and reason 'bad_time'.
     """
-    typed = _typed(_decoded(messages, MESSAGE_KEY), MESSAGE_KEY).where("_obj")
+    typed = computed_once(_typed(_decoded(messages, MESSAGE_KEY), MESSAGE_KEY)).where("_obj")
     return typed.select(*MESSAGE_KEY, timecols.instant_from_ms(F.col("_t_ms")).alias("event_time"),
                         F.when(F.col("_t_ms").isNull(), F.lit("bad_time")).alias("reason"))
 
@@ -143,7 +139,7 @@ def event_times(messages: DataFrame) -> DataFrame:
 def numeric_fields(messages: DataFrame) -> DataFrame:
     """Price and volume of each JSON-object message as DOUBLE, with 'bad_number'
     when either is text that is not a number."""
-    typed = _typed(_decoded(messages, MESSAGE_KEY), MESSAGE_KEY).where("_obj")
+    typed = computed_once(_typed(_decoded(messages, MESSAGE_KEY), MESSAGE_KEY)).where("_obj")
     return typed.select(*MESSAGE_KEY, F.col("_p_num").alias("price"), F.col("_v_num").alias("volume"),
                         F.when(F.col("_bad_number"), F.lit("bad_number")).alias("reason"))
 
