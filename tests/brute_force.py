@@ -121,7 +121,7 @@ def bars(trades):
         priced = [r for r in rows if r[2] is not None and not math.isnan(r[2])]
         if not priced:
             continue
-        volume = sum(r[3] for r in rows if r[3] is not None and not math.isnan(r[3]))
+        volume = sum(decimal.Decimal(repr(r[3])) for r in rows if r[3] is not None and not math.isnan(r[3]))
         first = min(priced, key=lambda r: (r[0], r[1]))
         last = max(priced, key=lambda r: (r[0], r[1]))
         out[key] = (first[2], max(r[2] for r in priced), min(r[2] for r in priced), last[2], float(volume))

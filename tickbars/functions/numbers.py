@@ -40,3 +40,15 @@ def epoch_ms_from_exact(exact: Column) -> Column:
 def nan_to_null(value: Column) -> Column:
     """NaN counts as missing."""
     return F.nanvl(value, F.lit(None).cast("double"))
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of DOUBLE values, exact and independent of the order of addition.
+
+    Each value is taken at its shortest decimal text (as a trade writes it)
+    and summed as DECIMAL(38,18); the result is converted back to DOUBLE.
+    A floating-point sum depends on how partial sums meet after a shuffle, so
+    a bar volume on a rounding boundary could otherwise store differently
+    from run to run. Null when there are no values.
+    """
+    return F.try_sum(value.try_cast("decimal(38,18)")).cast("double")

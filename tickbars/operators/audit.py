@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions import timecols
+from tickbars.functions import numbers, timecols
 from tickbars.operators import bars as bar_ops
 from tickbars.operators.watchlist import bounded_broadcast
 from tickbars.schemas import BAR_KEY, MEASURES
@@ -44,11 +44,11 @@ def partial_bar_audit(trades: DataFrame) -> DataFrame:
                               F.coalesce(F.col("v"), F.lit(0.0)).alias("_v"),
                               F.col("p").isNotNull().cast("int").alias("_priced"))
                 .groupBy("symbol", "_m", "poll_id")
-                .agg(F.sum("_v").alias("_vol"), F.max("_priced").alias("_priced")))
+                .agg(numbers.exact_sum(F.col("_v")).alias("_vol"), F.max("_priced").alias("_priced")))
     priced_poll = F.when(F.col("_priced") == 1, F.col("poll_id"))
     return (per_poll.groupBy("symbol", "_m")
             .agg(F.count(priced_poll).cast("int").alias("polls"),
-                 F.sum("_vol").alias("whole_volume"),
+                 numbers.exact_sum(F.col("_vol")).alias("whole_volume"),
                  F.max_by("_vol", priced_poll).alias("last_volume"))
             .where(F.col("polls") >= 2)
             .select("symbol", timecols.instant_from_ms(F.col("_m")).alias("timestamp"),

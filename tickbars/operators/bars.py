@@ -69,7 +69,7 @@ def ohlcv(trades: DataFrame, order_by=("seq",), *, symbol: str = "s", price: str
       (time, *order_by); if those can tie (``unique_order=False``), open takes
       the smallest and close the largest tied price;
     * high/low: extreme usable price; volume: sum of non-null volumes, 0 when
-      none, unpriced trades included;
+      none, unpriced trades included, summed exactly (``numbers.exact_sum``);
     * groups without a usable price and quiet minutes give no row.
 
     ``extra_keys`` are grouped on as well (a poll or batch number).
@@ -107,7 +107,7 @@ def ohlcv(trades: DataFrame, order_by=("seq",), *, symbol: str = "s", price: str
     return (base.select(*cols)
             .groupBy(*extra_keys, "_sym", bucket)
             .agg(opening.alias("open"), F.max("_p").alias("high"), F.min("_p").alias("low"),
-                 closing.alias("close"), F.coalesce(F.sum("_v"), F.lit(0.0)).alias("volume"))
+                 closing.alias("close"), F.coalesce(numbers.exact_sum(F.col("_v")), F.lit(0.0)).alias("volume"))
             .where(F.col("high").isNotNull())
             .select(*extra_keys, F.col("_sym").alias("symbol"), stamp.alias("timestamp"), *MEASURES))
 

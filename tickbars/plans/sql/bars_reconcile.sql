@@ -14,7 +14,7 @@ bars AS (
          max(p) AS high,
          min(p) AS low,
          last(p ORDER BY t, seq) FILTER (WHERE p IS NOT NULL) AS close,
-         coalesce(sum(v), 0.0) AS volume
+         coalesce(CAST(sum(TRY_CAST(CAST(v AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0.0) AS volume
   FROM tr
   GROUP BY s, m
   HAVING max(p) IS NOT NULL
