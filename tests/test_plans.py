@@ -51,3 +51,13 @@ def test_range_read_prunes_dates(spark, sf001, scratch):
 def test_decoding_runs_once_per_message(spark, sf001):
     text = optimized(batch.accepted_trades(spark, sf001))
     assert text.count("try_parse_json") <= 1 or text.count("parseJson") <= 1
+
+
+def test_recent_bound_prunes_dates(spark, sf001, scratch):
+    path = f"{scratch}/bars"
+    bar_table.create_bar_table(spark, path, seed=batch.stored_bars(spark, sf001))
+    table = bar_table.read_bar_table(spark, path)
+    since = dt.datetime(2026, 2, 8, tzinfo=dt.timezone.utc)
+    bounded = reads.latest_bars(table, 10, since=since)
+    assert "PartitionFilters: [isnotnull(bar_date" in plan(bounded)
+    assert [tuple(r) for r in bounded.collect()] == [tuple(r) for r in reads.latest_bars(table, 10).collect()]

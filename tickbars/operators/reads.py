@@ -16,9 +16,21 @@ from pyspark.sql.window import Window
 STORED = ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
 
 
-def latest_bars(bars: DataFrame, n: int = 10) -> DataFrame:
-    """The n newest bars over all symbols; equal timestamps by symbol ascending."""
-    return bars.select(*STORED).orderBy(F.col("timestamp").desc(), F.col("symbol").asc()).limit(n)
+def _since(bars: DataFrame, since: dt.datetime | None) -> DataFrame:
+    """Bars at or after ``since``, pruning older ``bar_date`` folders."""
+    if since is None:
+        return bars
+    since = _utc(since)
+    return bars.where((F.col("bar_date") >= F.lit(since.date())) & (F.col("timestamp") >= F.lit(since)))
+
+
+def latest_bars(bars: DataFrame, n: int = 10, since: dt.datetime | None = None) -> DataFrame:
+    """The n newest bars over all symbols; equal timestamps by symbol ascending.
+
+    ``since`` bounds the search to recent dates, so a large table is read only
+    from there on; give it only when the n newest bars are known to be newer."""
+    return (_since(bars, since).select(*STORED)
+            .orderBy(F.col("timestamp").desc(), F.col("symbol").asc()).limit(n))
 
 
 def bars_for_symbol(bars: DataFrame, symbol: str) -> DataFrame:
@@ -26,9 +38,10 @@ def bars_for_symbol(bars: DataFrame, symbol: str) -> DataFrame:
     return bars.where(F.col("symbol") == F.lit(symbol))
 
 
-def latest_bars_for_symbol(bars: DataFrame, symbol: str, n: int = 5) -> DataFrame:
-    """The n newest bars of one symbol, newest first."""
-    return (bars_for_symbol(bars, symbol)
+def latest_bars_for_symbol(bars: DataFrame, symbol: str, n: int = 5,
+                           since: dt.datetime | None = None) -> DataFrame:
+    """The n newest bars of one symbol, newest first (``since`` as in ``latest_bars``)."""
+    return (bars_for_symbol(_since(bars, since), symbol)
             .select("timestamp", "symbol", "open", "high", "low", "close", "volume")
             .orderBy(F.col("timestamp").desc()).limit(n))
 
