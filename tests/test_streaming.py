@@ -11,6 +11,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies as st
 
 from tickbars import schemas
 from tickbars.sources import bar_table
@@ -166,3 +167,30 @@ def test_late_trades_and_commits_are_recorded(spark, scratch):
                      trigger=DRAIN).awaitTermination()
     commits = sorted((r.poll_id, r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/commits").collect())
     assert commits == [(i, 0, i + 1) for i in range(5)]
+
+
+trade_rows = st.lists(
+    st.tuples(st.sampled_from(["X", "Y"]), st.integers(min_value=0, max_value=4 * 60000),
+              st.one_of(st.none(), st.integers(min_value=1, max_value=50)),
+              st.integers(min_value=0, max_value=9)),
+    min_size=1, max_size=30)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(trade_rows, st.integers(min_value=1, max_value=4))
+def test_cumulative_stream_equals_batch_for_any_split(spark, rows, parts):
+    import tempfile
+    scratch = tempfile.mkdtemp(prefix="tickbars-split-")
+    values = [trade(off, p, v, s=s) for s, off, p, v in rows]
+    size = -(-len(values) // parts)
+    land_messages(f"{scratch}/topic", [values[i:i + size] for i in range(0, len(values), size)])
+    table = f"{scratch}/bars"
+    bar_table.create_bar_table(spark, table)
+    stream = stream_parquet(spark, f"{scratch}/topic", schemas.TRADE_MESSAGES, max_files_per_trigger=1)
+    start_bars(spark, stream, table, f"{scratch}/ckpt", lateness=None, trigger=DRAIN).await_all()
+    from tickbars.operators import bars as bar_ops, trades as trade_ops
+    landed = spark.read.schema(schemas.TRADE_MESSAGES).parquet(f"{scratch}/topic")
+    typed = trade_ops.accepted(trade_ops.each_once(trade_ops.normalize_messages(landed)))
+    expected = {(r.symbol, r.timestamp): (r.open, r.high, r.low, r.close, r.volume)
+                for r in bar_ops.storable(bar_ops.ohlcv(typed, order_by=["partition", "offset"])).collect()}
+    assert bars_of(spark, table) == expected
