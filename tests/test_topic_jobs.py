@@ -205,3 +205,22 @@ def test_storage_jobs_over_trade_records(spark, sf001, landed):
         elif tuple(Decimal(x) for x in stored[key]) != keep[key]:
             recon.append((ref.instant(m), s, "different", stored[key][4], keep[key][4]))
     check(batch.bars_reconcile(spark, sf001), ["timestamp", "symbol", "status", "stored_volume", "new_volume"], recon)
+
+
+def test_symbol_activity(spark, sf001, landed):
+    import datetime as dt
+    import decimal
+    days = defaultdict(lambda: {"n": 0, "np": 0, "minutes": set(), "vol": decimal.Decimal(0), "ts": []})
+    for (tp, pa, of), (r, s, p, t, v, poll) in accepted(landed[0]).items():
+        day = days[(s, ref.instant(t).date())]
+        day["n"] += 1
+        day["ts"].append(t)
+        if p is not None:
+            day["np"] += 1
+            day["minutes"].add(ref.minute(t))
+        if v is not None:
+            day["vol"] += decimal.Decimal(repr(v))
+    expected = [(s, d, e["n"], e["np"], len(e["minutes"]), float(e["vol"]),
+                 ref.instant(min(e["ts"])), ref.instant(max(e["ts"]))) for (s, d), e in days.items()]
+    check(batch.symbol_activity(spark, sf001),
+          ["symbol", "day", "trades", "priced_trades", "bars", "volume", "first_trade", "last_trade"], expected)

@@ -142,3 +142,27 @@ def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 def recompute_storable(trades: DataFrame) -> DataFrame:
     """Storable bars of typed trade records, as a backfill would store them."""
     return bar_ops.storable(bar_ops.ohlcv(trades, order_by=["seq"]))
+
+
+def symbol_activity(trades: DataFrame) -> DataFrame:
+    """Per symbol and UTC day of event time: accepted trades, priced trades,
+    bars (minutes with a priced trade), exact volume and the first and last
+    trade time. ``trades`` are accepted trades, each message once.
+
+    Two aggregates: per symbol-minute, then per symbol-day, each with a
+    map-side partial step.
+    """
+    minutes = (trades.select(F.col("s").alias("symbol"), "t", "v",
+                             timecols.minute_start_ms(F.col("t")).alias("_m"),
+                             F.col("p").isNotNull().cast("int").alias("_priced"))
+               .groupBy("symbol", "_m")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("_priced").alias("_np"),
+                    numbers.exact_sum(F.col("v")).alias("_vol"),
+                    F.min("t").alias("_first"), F.max("t").alias("_last")))
+    day = timecols.utc_date(timecols.instant_from_ms(F.col("_m")))
+    return (minutes.groupBy("symbol", day.alias("day"))
+            .agg(F.sum("_n").alias("trades"), F.sum("_np").alias("priced_trades"),
+                 F.count(F.when(F.col("_np") > 0, 1)).alias("bars"),
+                 F.coalesce(numbers.exact_sum(F.col("_vol")), F.lit(0.0)).alias("volume"),
+                 timecols.instant_from_ms(F.min("_first")).alias("first_trade"),
+                 timecols.instant_from_ms(F.max("_last")).alias("last_trade")))

@@ -203,6 +203,11 @@ def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) ->
                     F.timestamp_millis("watermark_ms").alias("watermark")))
 
 
+def symbol_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily health per symbol: trades, priced trades, bars, volume, first and last trade."""
+    return audit.symbol_activity(accepted_trades(spark, data_dir))
+
+
 def late_trades_per_poll(spark: SparkSession, data_dir: str, delay_ms: int = 120_000) -> DataFrame:
     """Per poll with accepted trades: how many there were and how many a
     lateness bound of ``delay_ms`` drops (the watermarked worker's count)."""
