@@ -47,3 +47,22 @@ def publish_to_kafka(trades: DataFrame, options: dict, partitions: int | None =
         msgs = msgs.repartition("key")
     (msgs.sortWithinPartitions("key", "seq").select("key", "value")
      .write.format("kafka").options(**options).save())
+
+
+def read_kafka_topic(spark, servers: str, topic: str, starting_offsets: str = "earliest",
+                     options: dict | None = None):
+    """The trade topic as a stream from Kafka, with the columns of a landed
+    topic (``topic, partition, offset, key, value, timestamp``).
+
+    Reading starts at the earliest offset unless ``starting_offsets`` says
+    otherwise (for example ``streaming.progress.kafka_starting_offsets`` for
+    a consumer group's commits); afterwards the query's checkpoint holds the
+    positions, so a restart resumes where it stopped.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select("topic", "partition", "offset", "key", "value", "timestamp")
