@@ -1,4 +1,4 @@
-"""Storage rounding, constraint checks and the replacing upsert."""
+"""Storage rounding, constraint checks and the replacing upsert (bars made up for the test)."""
 
 import datetime as dt
 from decimal import Decimal

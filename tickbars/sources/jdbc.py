@@ -73,7 +73,7 @@ def upsert_bars_jdbc(bars: DataFrame, url: str, table: str, properties: dict | N
     conn = _connection(spark, url, properties)
     try:
         with_statement(conn, create_table_sql(table))
-        (rows.write.mode("overwrite")
+        (rows.write.mode("errorifexists")
          .option("createTableColumnTypes", "symbol VARCHAR(50)")
          .jdbc(url, stage, properties=properties))
         conn.setAutoCommit(False)

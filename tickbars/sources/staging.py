@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickbars.session import new_work_dir
+from tickbars.session import new_work_dir, path_exists
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a complete write is already there.
+
+    Streaming jobs write one folder per micro-batch; a replayed batch finds
+    the folder of its earlier attempt. If that attempt committed (its
+    ``_SUCCESS`` marker exists) the rows are already there and nothing is
+    written; otherwise the output is appended. Spark's commit protocol makes a
+    job's files visible only when it commits, so a failed attempt leaves no
+    rows behind, and nothing is ever deleted.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
