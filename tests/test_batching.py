@@ -1,0 +1,37 @@
+"""Idle-timeout worker batches on small built messages (made up for the test)."""
+
+import datetime as dt
+
+from tickbars.operators.batching import idle_timeout_batches
+
+SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, poll_id bigint"
+T0 = dt.datetime(2026, 2, 2, 12, 0, 0)
+
+
+def messages(spark, times_ms, partition=0):
+    rows = [("raw_trades", partition, i, None, b"{}", T0 + dt.timedelta(milliseconds=ms), 0)
+            for i, ms in enumerate(times_ms)]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def batches(df, **kw):
+    got = sorted((r.arrival, r.batch_id, r.pos) for r in idle_timeout_batches(df, **kw).collect())
+    return [b for _, b, _ in got], [p for _, _, p in got]
+
+
+def test_gap_of_exactly_the_timeout_starts_a_batch(spark):
+    ids, pos = batches(messages(spark, [0, 1000, 6000, 10999, 20000]))
+    assert ids == [0, 0, 2, 2, 4] and pos == [0, 1, 0, 1, 0]
+
+
+def test_full_batches_close_at_the_cap(spark):
+    ids, pos = batches(messages(spark, [i * 10 for i in range(250)]), slices=3)
+    assert ids == [0] * 100 + [100] * 100 + [200] * 50
+    assert pos == list(range(100)) * 2 + list(range(50))
+
+
+def test_equal_times_and_copies(spark):
+    df = messages(spark, [0] * 7 + [9000] * 3)
+    df = df.unionByName(df)  # every message landed twice
+    ids, pos = batches(df, max_messages=4, slices=4)
+    assert ids == [0, 0, 0, 0, 4, 4, 4, 7, 7, 7] and pos == [0, 1, 2, 3, 0, 1, 2, 0, 1, 2]
