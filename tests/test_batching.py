@@ -35,3 +35,41 @@ def test_equal_times_and_copies(spark):
     df = df.unionByName(df)  # every message landed twice
     ids, pos = batches(df, max_messages=4, slices=4)
     assert ids == [0, 0, 0, 0, 4, 4, 4, 7, 7, 7] and pos == [0, 1, 2, 3, 0, 1, 2, 0, 1, 2]
+
+
+def test_poll_watermarks_carry_across_blocks(spark):
+    from tickbars.operators import polls
+    # poll ids spread over several scan blocks, with gaps and an empty block
+    poll_ids = [0, 1, 4095, 4096, 4097, 9000, 20000, 20001]
+    t_of = {0: 500_000, 1: 100_000, 4095: 900_000, 4096: 200_000, 4097: 950_000, 9000: 10, 20000: 960_000,
+            20001: 1}
+    rows = [(p, t_of[p] + k) for p in poll_ids for k in range(3)]
+    df = spark.createDataFrame(rows, "poll_id bigint, t bigint")
+    got = {r.poll_id: r.watermark_ms for r in polls.poll_watermarks(df, 120_000).collect()}
+    expected, running = {}, None
+    for p in poll_ids:
+        expected[p] = None if running is None else running - 120_000
+        running = max(running or 0, t_of[p] + 2) if running is not None else t_of[p] + 2
+    assert got == expected
+
+
+def test_gaps_and_caps_across_slices_match_a_sequential_scan(spark):
+    import random
+    rng = random.Random(7)
+    times, now = [], 0
+    for _ in range(600):
+        now += rng.choice([0, 10, 100, 2000, 4999, 5000, 7000])
+        times.append(now)
+    rows = [("raw_trades", i % 3, i, None, b"{}", T0 + dt.timedelta(milliseconds=ms), 0)
+            for i, ms in enumerate(times)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    order = sorted(range(len(times)), key=lambda i: (times[i], i % 3, i))
+    expected, start, prev = {}, None, None
+    for n, i in enumerate(order):
+        if prev is None or times[i] - prev >= 5000:
+            start = n
+        first = start + ((n - start) // 100) * 100
+        expected[i] = (n, first, n - first)
+        prev = times[i]
+    got = {r.offset: (r.arrival, r.batch_id, r.pos) for r in idle_timeout_batches(df, slices=8).collect()}
+    assert got == expected
