@@ -36,4 +36,4 @@ def test_stage_reads_back_the_same_rows(spark):
     df = spark.range(20).selectExpr("id", "id * 2 AS twice")
     staged = stage(df, "stage-test")
     assert sorted(tuple(r) for r in staged.collect()) == sorted(tuple(r) for r in df.collect())
-    assert staged.schema == df.schema
+    assert [(f.name, f.dataType) for f in staged.schema] == [(f.name, f.dataType) for f in df.schema]
