@@ -224,3 +224,21 @@ def test_symbol_activity(spark, sf001, landed):
                  ref.instant(min(e["ts"])), ref.instant(max(e["ts"]))) for (s, d), e in days.items()]
     check(batch.symbol_activity(spark, sf001),
           ["symbol", "day", "trades", "priced_trades", "bars", "volume", "first_trade", "last_trade"], expected)
+
+
+def test_frames_to_bars(spark, sf001, landed):
+    import json
+    watch = {r[0] for r in duckdb.sql(f"SELECT symbol FROM '{sf001}/watchlist.parquet' WHERE active").fetchall()}
+    trades = []
+    for frame_id, value in landed[1]:
+        if ref.frame_kind(value)[0] != "trade":
+            continue
+        for pos, item in enumerate(json.loads(value)["data"]):
+            if not isinstance(item, dict) or not isinstance(item.get("s"), str) or item["s"] not in watch:
+                continue
+            reason, s, p, t, v = ref.normalize(json.dumps(item).encode())
+            if reason is None:
+                trades.append((s, t, (frame_id, pos), p, v))
+    expected = [(s, ref.instant(m)) + b for (s, m), b in ref.bars(trades).items()]
+    check(batch.frames_to_bars(spark, sf001), ["symbol", "timestamp", "open", "high", "low", "close", "volume"],
+          expected)
