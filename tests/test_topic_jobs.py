@@ -242,3 +242,19 @@ def test_frames_to_bars(spark, sf001, landed):
     expected = [(s, ref.instant(m)) + b for (s, m), b in ref.bars(trades).items()]
     check(batch.frames_to_bars(spark, sf001), ["symbol", "timestamp", "open", "high", "low", "close", "volume"],
           expected)
+
+
+def test_feed_ingest_publishes_watched_elements(spark, sf001, landed):
+    import json
+    from tickbars.plans import streams
+    watch = {r[0] for r in duckdb.sql(f"SELECT symbol FROM '{sf001}/watchlist.parquet' WHERE active").fetchall()}
+    expected = {}
+    for frame_id, value in landed[1]:
+        if ref.frame_kind(value)[0] != "trade":
+            continue
+        for pos, item in enumerate(json.loads(value)["data"]):
+            if isinstance(item, dict) and isinstance(item.get("s"), str) and item["s"] in watch:
+                expected[(frame_id, pos)] = (item["s"], item)
+    got = {(r.frame_id, r.pos): (r.symbol, json.loads(bytes(r.payload)))
+           for r in streams.feed_ingest(spark, sf001).collect()}
+    assert got == expected
