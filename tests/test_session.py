@@ -37,7 +37,7 @@ def test_raises_when_no_folder_is_named():
 
 def test_uses_the_context_folder_then_the_setting():
     assert checkpoint_root(_Session("hdfs://nn/ckpt/abc/")) == "hdfs://nn/ckpt/abc"
-    assert checkpoint_root(_Session(None, "s3a://bucket/ckpt")) == "s3a://bucket/ckpt"
+    assert checkpoint_root(_Session(None, "hdfs://namenode/checkpoints")) == "hdfs://namenode/checkpoints"
 
 
 def test_work_folders_are_new_each_time():
