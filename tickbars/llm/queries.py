@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.llm import host_quality, language, token_counts, toxicity
+from tickbars.llm import decontamination, host_quality, language, mixing, token_counts, toxicity
 from tickbars.llm.tables import read_texts
 
 
@@ -29,3 +29,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdicts of every document and its host."""
     return host_quality.judge_documents(read_texts(spark, folder))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items."""
+    return decontamination.find_contamination(read_texts(spark, folder), read_texts(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes."""
+    return mixing.mix_sources(read_texts(spark, folder))
