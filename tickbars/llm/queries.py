@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.llm import decontamination, host_quality, language, mixing, token_counts, toxicity
+from tickbars.llm import decontamination, host_quality, language, mixing, repeats, token_counts, toxicity
 from tickbars.llm.tables import read_texts
 
 
@@ -39,3 +39,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
     return mixing.mix_sources(read_texts(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents have."""
+    return repeats.removal_report(read_texts(spark, folder))
