@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.llm import decontamination, host_quality, language, mixing, repeats, token_counts, toxicity
+from tickbars.llm import decontamination, host_quality, language, mixing, near_copies, repeats, token_counts, toxicity
 from tickbars.llm.tables import read_texts
 
 
@@ -44,3 +44,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that earlier documents have."""
     return repeats.removal_report(read_texts(spark, folder))
+
+
+def near_copies_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are near copies of each other."""
+    return near_copies.near_copy_groups(read_texts(spark, folder))
