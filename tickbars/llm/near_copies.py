@@ -205,7 +205,8 @@ def compared_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame) -> Da
     work = staged(dealt.join(sizes, dealt["id"] == sizes["doc_id"]).select("id", "cluster", "block", "other", "n_shingles"), "comparisons")
     calls = (work.agg(F.sum("n_shingles")).first()[0] or 0) // CALL_SHINGLES + 1
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return (texts.join(work, texts["doc_id"] == work["id"])
+    # Clusters grow with the corpus, so they are not to be broadcast at any size.
+    return (texts.join(work.hint("merge"), texts["doc_id"] == work["id"])
             .select(F.pmod(F.xxhash64("cluster", "block", "other"), F.lit(calls)).alias("call"), "cluster", "block", "other", "doc_id", "text")
             .groupBy("call").applyInPandas(lambda batch: _compare(batch), "a long, b long"))
 

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.llm import decontamination, host_quality, language, mixing, near_copies, repeats, token_counts, toxicity
+from tickbars.llm import (decontamination, host_quality, language, licenses, mixing, near_copies, repeats, token_counts,
+                          toxicity, warc)
 from tickbars.llm.tables import read_texts
 
 
@@ -49,3 +50,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are near copies of each other."""
     return near_copies.near_copy_groups(read_texts(spark, folder))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to WARC archives and read back."""
+    return warc.archive_round_trip(read_texts(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.scan_licenses(read_texts(spark, folder))

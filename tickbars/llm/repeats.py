@@ -26,7 +26,7 @@ from tickbars.llm.tables import staged
 from tickbars.llm.texts import steps
 
 #: Bytes that must repeat, and bytes of an anchor.
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 12
 #: How far before its anchor a string can start; a frame is all that strings of one anchor can cover.
 REACH = LENGTH - ANCHOR
 FRAME = REACH + LENGTH
@@ -80,8 +80,8 @@ def cut_frames(ids: np.ndarray, texts: list[bytes]) -> tuple[Frames, np.ndarray]
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes) - sizes
     total = int(sizes.sum())
-    eight = np.ndarray(total + 8, "<u8", data, REACH, (1,))
-    rank = _mixed(eight[:total] * _ODD[1] ^ _mixed(eight[8:] + _ODD[2]))
+    eight = np.ndarray(total + ANCHOR - 8, "<u8", data, REACH, (1,))
+    rank = _mixed(eight[:total] * _ODD[1] ^ _mixed(eight[ANCHOR - 8:] + _ODD[2]))
     lowest = (rank & ~_POSITION) | np.arange(total, dtype=np.uint64)
     span = 1
     while span < REACH + 1:  # the lowest of ever longer runs; the anchor may start at REACH + 1 places
@@ -242,23 +242,25 @@ def joined(spans: np.ndarray) -> pa.RecordBatch:
 
 
 def _packed(bucket: int, frames: Frames, pack: zstandard.ZstdCompressor) -> dict:
-    return {"bucket": bucket, "docs": pack.compress(frames.docs.tobytes()), "firsts": frames.firsts.astype(np.int32).tobytes(),
-            "bounds": frames.bounds.tobytes(), "frames": pack.compress(frames.text.tobytes())}
+    parts = {"docs": frames.docs, "firsts": frames.firsts.astype(np.int32), "bounds": frames.bounds, "frames": frames.text}
+    return {"bucket": bucket, **{name: pack.compress(part.tobytes()) for name, part in parts.items()}}
 
 
 def _unpacked(rows: list[dict]) -> Frames:
     unpack = zstandard.ZstdDecompressor()
-    get = lambda name: b"".join(r[name] for r in rows)
-    plain = lambda name: b"".join(unpack.decompress(r[name]) for r in rows)
-    return Frames(np.frombuffer(plain("docs"), np.int64), np.frombuffer(get("firsts"), np.int32).astype(np.int64),
-                  np.frombuffer(get("bounds"), np.uint8).reshape(-1, 2), np.frombuffer(plain("frames"), np.uint8).reshape(-1, FRAME))
+
+    def part(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(unpack.decompress(r[name]) for r in rows), kind)
+
+    return Frames(part("docs", np.int64), part("firsts", np.int32).astype(np.int64),
+                  part("bounds", np.uint8).reshape(-1, 2), part("frames", np.uint8).reshape(-1, FRAME))
 
 
 def _file_under_anchors(buckets: int):
     """Frames by bucket. Spans that a step can settle alone travel as a row without frames."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor()
         for batch in batches:
             ids, done = batch["doc_id"].to_numpy(), 0
             for texts in steps(batch["text"].to_pylist(), STEP):
