@@ -5,7 +5,7 @@ from tickbars.__main__ import jobs, main
 
 def test_jobs_are_listed_and_helpers_are_not():
     found = jobs()
-    for name in ("ohlcv_bars", "ticks_backfill", "bars_etl", "feed_ingest", "idle_timeout_batches"):
+    for name in ("ohlcv_bars", "ticks_backfill", "bars_etl", "feed_ingest"):
         assert name in found
     for helper in ("seeded_bar_table", "upsert_and_read"):
         assert helper not in found

@@ -2,7 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from tests import brute_force
+from tickbars.functions import jsontext
 from tickbars.operators import frames as frame_ops
 
 FRAMES = [
@@ -61,3 +64,12 @@ def test_explode_keeps_order_and_extra_members(spark):
 def test_kind_counts(spark):
     got = {r.kind: (r.frames, r.trades) for r in frame_ops.frame_kind_counts(frames(spark)).collect()}
     assert got == {"trade": (3, 5), "ping": (1, 0), "unknown": (3, 0), "malformed": (3, 0), "invalid": (5, 0)}
+
+
+def test_only_whole_json_texts_are_frames(spark):
+    # Broken messages made up for the test.
+    broken = ['{"type":"ping"}}', '{"type":"ping"}{"type":"x"}', '{"type":"ping"} junk }', '1 2', '1],[2', '', '{"type":']
+    whole = ['{"type":"ping"}', ' {"type":"ping", "a":[1,2]} ', '[1]', '1', 'null', '"x"']
+    df = spark.createDataFrame([(t,) for t in broken + whole], "text string")
+    rows = df.select("text", jsontext.parse(F.col("text")).isNotNull().alias("ok")).collect()
+    assert {r.text for r in rows if r.ok} == set(whole)

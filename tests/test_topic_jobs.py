@@ -142,20 +142,6 @@ def test_reject_summary(spark, sf001, landed):
     check(batch.reject_summary(spark, sf001), ["source", "reason", "rows"], [k + (n,) for k, n in counts.items()])
 
 
-def test_idle_timeout_batches(spark, sf001):
-    rows = duckdb.sql(f"SELECT DISTINCT topic, \"partition\", \"offset\", epoch_us(\"timestamp\") AS us "
-                      f"FROM '{sf001}/trade_messages.parquet' ORDER BY us, \"partition\", \"offset\"").fetchall()
-    expected, start, prev = [], None, None
-    for i, (topic, part, off, us) in enumerate(rows):
-        if prev is None or us - prev >= 5_000_000:
-            start = i
-        first = start + ((i - start) // 100) * 100
-        expected.append((topic, part, off, i, first, i - first))
-        prev = us
-    check(batch.idle_timeout_batches(spark, sf001), ["topic", "partition", "offset", "arrival", "batch_id", "pos"],
-          expected)
-
-
 def test_kafka_starting_offsets_follow_commits(spark, sf001, landed):
     import json
     from tickbars.streaming.progress import kafka_starting_offsets

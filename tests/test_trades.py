@@ -113,3 +113,11 @@ def test_publish_keeps_each_symbol_in_one_partition_in_order(spark, scratch):
                        .groupBy("f").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect(),
                        key=lambda x: x.lo)
         assert all(a.hi < b.lo for a, b in zip(files, files[1:]))
+
+
+def test_decode_leaves_strings_and_outer_members_alone(spark):
+    # Messages with look-alike members, made up for the test.
+    got = {r.offset: r.p for r in trade_ops.decode_messages(messages(spark, [
+        b'{"x":{"p":1.50},"s":"A","p":"1.5"}', b'{"x":{"p":1.50},"s":"A","p":1.5}', b'{"s":"A","p":1.50}',
+        b'{"s":"A","p":1,"p":2}'])).collect()}
+    assert list(got.values()) == ["1.5", "1.5", "1.50", "2"]

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 # JSON whitespace followed by '{': a valid JSON text that starts this way is an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-# A text that opens an object or array must also close it as its last
-# non-blank character; the parser stops after the first value and would
-# otherwise accept trailing junk.
-_CLOSED = r"(?s)^[ \t\r\n]*(\{.*\}|\[.*\]|[^\[{].*)[ \t\r\n]*$"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when the text is not JSON (empty included)."""
-    return F.when(text.rlike(_CLOSED), F.try_parse_json(text))
+    """VARIANT of a JSON text, or null when the text is not JSON (empty included).
+
+    The parser stops after the first value and ignores what follows. A text is
+    one JSON value exactly if it can stand alone in an array and as a member of
+    an object: no closing bracket or comma too many fits both.
+    """
+    listed = F.coalesce(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), F.parse_json(F.lit("[0,0]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(named, "$.v", "variant"))
 
 
 def is_object(text: Column, variant: Column) -> Column:
@@ -44,8 +47,14 @@ def string_member(variant: Column, name: str) -> Column:
 
 
 def raw_number(text: Column, name: str) -> Column:
-    """The number written after ``"name":`` in the raw text, or empty text."""
-    return F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+\-]*)', 1)
+    """The number written after ``"name":`` in the raw text, or empty text.
+
+    Also empty where the name stands more than once: another object inside the
+    message may have a member of that name.
+    """
+    named = rf'"{name}"[ \t\r\n]*:'
+    number = F.regexp_extract(text, rf'{named}[ \t\r\n]*(-?[0-9][0-9.eE+\-]*)', 1)
+    return F.when(F.regexp_count(text, F.lit(named)) == 1, number).otherwise(F.lit(""))
 
 
 def written_form(raw: Column, parsed_text: Column) -> Column:

@@ -11,7 +11,7 @@ _BLANK = r"^[ \t\r\n]*$"
 _NAN = r"^[ \t\r\n]*NaN[ \t\r\n]*$"
 
 # Largest accepted magnitude of an epoch-millisecond time: the greatest whole
-# number of milliseconds whose microseconds still fit in a 64-bit integer.
+# number of milliseconds whose nanoseconds still fit in a 64-bit integer.
 MAX_EPOCH_MS = 9223372036854
 
 
@@ -49,6 +49,10 @@ def exact_sum(value: Column) -> Column:
     and summed as DECIMAL(38,18); the result is converted back to DOUBLE.
     A floating-point sum depends on how partial sums meet after a shuffle, so
     a bar volume on a rounding boundary could otherwise store differently
-    from run to run. Null when there are no values.
+    from run to run. Where a value or the sum has no such decimal (1e20 and
+    more), the plain sum is returned, which no storage type takes either.
+    Null when there are no values.
     """
-    return F.try_sum(value.try_cast("decimal(38,18)")).cast("double")
+    exact = value.try_cast("decimal(38,18)")
+    all_exact = F.count(exact) == F.count(value)
+    return F.coalesce(F.when(all_exact, F.try_sum(exact).cast("double")), F.sum(value))

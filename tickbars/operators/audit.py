@@ -69,22 +69,15 @@ def partition_ends(messages: DataFrame) -> DataFrame:
             .agg(F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")))
 
 
-# Consumer groups are configuration, not data: a handful per topic.
-MAX_GROUPS = 10_000
-
-
 def offsets_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each group's committed position trails each partition's end.
 
     One row per group and partition; a partition the group never committed lags
-    from its smallest offset. The group names (bounded by ``MAX_GROUPS``) are
-    fetched once and attached to every partition row, so the grid needs no join.
+    from its smallest offset. Every group meets every partition, which is the
+    result itself, so the two short lists are joined on a constant.
     """
-    groups = [r.group_id for r in commits.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} consumer groups")
-    grid = partition_ends(messages).withColumn(
-        "group_id", F.explode(F.array(*[F.lit(g) for g in groups]).cast("array<string>")))
+    groups = commits.select("group_id").distinct().withColumn("_all", F.lit(0))
+    grid = partition_ends(messages).withColumn("_all", F.lit(0)).join(groups, "_all").drop("_all")
     current = latest_commits(commits)
     return (grid.join(current, ["group_id", "partition"], "left")
             .select("group_id", "partition", "committed", "end_offset",

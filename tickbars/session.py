@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # JSON objects with a repeated member count as valid; the last copy wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state (message keys for de-duplication, open bars) can outgrow
     # executor memory; RocksDB keeps it on local disk, checkpointed as usual.
     "spark.sql.streaming.stateStore.providerClass":
