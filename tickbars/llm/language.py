@@ -23,6 +23,8 @@ UNKNOWN = "und"
 SYMBOL = np.array([b - 127 + 26 if b >= 128 else b - 96 if 97 <= b < 123 else b - 64 if 65 <= b < 91 else 0
                    for b in range(256)], np.int32)
 N_SYMBOLS = int(SYMBOL.max()) + 1
+#: Bytes of text scored at a time; each takes some 30 bytes of arrays.
+STEP = 1_000_000
 
 
 def _trigrams(texts: list[bytes], symbol: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +45,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for lang in set(langs):
             own = (t for t, x in zip(batch["text"].to_pylist(), langs) if x == lang)
             total = counts.setdefault(lang, np.zeros(N_SYMBOLS ** 3, np.int64))
-            for texts in steps(own):
+            for texts in steps(own, STEP):
                 codes, spans = _trigrams(texts, SYMBOL, N_SYMBOLS)
                 for start, end in spans:
                     np.add.at(total, codes[start:end], 1)
@@ -130,7 +132,7 @@ def identify_languages(docs: DataFrame, sample_rows: int = 40_000) -> DataFrame:
         languages = np.array(trees.languages, object)
         for batch in batches:
             best, score = [], []
-            for texts in steps(batch):
+            for texts in steps(batch, STEP):
                 bits = trees.code_lengths(texts)
                 best.append(bits.argmin(1))
                 score.append(1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1))
