@@ -86,6 +86,19 @@ def test_split_minute_and_late_trade(spark, scratch, mode, lateness, first, seco
         assert [r.offset for r in spark.read.parquet(f"{scratch}/late").collect()] == [4]
 
 
+@pytest.mark.parametrize("polls", [1, 2, 3])
+@pytest.mark.parametrize("had_row", [True, False])
+def test_bar_that_outgrows_the_table_gives_way_to_the_row_before_it(spark, scratch, polls, had_row):
+    trades = [trade(1000, 1, 1), trade(2000, 2, 1), trade(3000, 2_000_000, 1)]
+    land_messages(f"{scratch}/topic", {1: [trades], 2: [trades[:1], trades[1:]], 3: [[t] for t in trades]}[polls])
+    table, before = f"{scratch}/bars", dec(7, 8, 6, 7, 5)
+    seed = spark.createDataFrame([(M0, "X", *before, M0.date())] if had_row else [], schemas.BARS_1MIN)
+    bar_table.create_bar_table(spark, table, seed=seed)
+    stream = stream_parquet(spark, f"{scratch}/topic", schemas.TRADE_MESSAGES, max_files_per_trigger=1)
+    start_bars(spark, stream, table, f"{scratch}/ckpt", lateness=None, trigger=DRAIN).await_all()
+    assert bars_of(spark, table) == ({("X", M0): before} if had_row else {})
+
+
 def test_restart_resumes_from_checkpoint(spark, scratch):
     table = f"{scratch}/bars"
     bar_table.create_bar_table(spark, table)
