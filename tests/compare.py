@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["feed_frames", "trade_messages", "trade_ticks", "consumer_offsets", "bars_1min",
-          "watchlist", "events"]
+          "watchlist", "trading_hours", "events"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

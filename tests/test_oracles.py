@@ -25,12 +25,16 @@ JOBS = {
     "bars_to_decimal": batch.bars_as_stored,
     "ticks_backfill": batch.ticks_backfill,
     "bars_reconcile": batch.bars_reconcile,
+    "bars_rollup": batch.bars_rolled_up,
+    "bar_gap_report": batch.bar_gaps,
 }
+# Results of millions of rows are compared inside DuckDB.
+LARGE = {"bars_gap_filled": batch.bars_gap_filled}
 ORDERED = {"bars_latest", "bars_latest_for_symbol", "bars_sorted"}
 
 
 def test_every_oracle_has_a_job():
-    assert set(oracle_queries()) == set(JOBS)
+    assert set(oracle_queries()) == set(JOBS) | set(LARGE)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -41,3 +45,15 @@ def test_job_matches_sql(spark, sf001, name):
     only_spark, only_sql = compare.diff(got, expected, ordered=name in ORDERED)
     assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
     assert got or name in ("bars_drop_empty",)
+
+
+@pytest.mark.parametrize("name", sorted(LARGE))
+def test_large_job_matches_sql(spark, sf001, scratch, name):
+    df = LARGE[name](spark, sf001)
+    df.write.parquet(f"{scratch}/result")
+    con, columns = compare.duck(sf001), ", ".join(f'"{c}"' for c in df.columns)
+    con.execute(f"CREATE TABLE got AS SELECT {columns} FROM '{scratch}/result/*.parquet'")
+    con.execute(f"CREATE TABLE expected AS SELECT {columns} FROM ({oracle_queries()[name]})")
+    assert con.sql("SELECT * FROM got LIMIT 1").fetchall()
+    for a, b in (("got", "expected"), ("expected", "got")):
+        assert con.sql(f"SELECT * FROM {a} EXCEPT ALL SELECT * FROM {b} LIMIT 3").fetchall() == []

@@ -244,3 +244,30 @@ def test_feed_ingest_publishes_watched_elements(spark, sf001, landed):
     got = {(r.frame_id, r.pos): (r.symbol, json.loads(bytes(r.payload)))
            for r in streams.feed_ingest(spark, sf001).collect()}
     assert got == expected
+
+
+def test_trade_delays(spark, sf001, landed):
+    appended = {(t, p, o): ms for t, p, o, ms in duckdb.connect().sql(
+        f"SELECT topic, \"partition\", \"offset\", epoch_ms(\"timestamp\") FROM '{sf001}/trade_messages.parquet'").fetchall()}
+    hours = defaultdict(list)
+    for key, trade in accepted(landed[0]).items():
+        hours[appended[key] // 3_600_000].append(appended[key] - trade[3])
+    expected = []
+    for hour, delays in hours.items():
+        delays.sort()
+        n = len(delays)
+        expected.append((ref.instant(hour * 3_600_000), n, *(delays[-(-n * q // 100) - 1] for q in (50, 95, 99)),
+                         delays[-1], sum(d > 120_000 for d in delays)))
+    check(batch.trade_delays(spark, sf001), ["hour", "trades", "p50", "p95", "p99", "max_delay", "over_bound"], expected)
+
+
+def test_resent_trades(spark, sf001, landed):
+    values = {(t, p, o): v for t, p, o, v in duckdb.connect().sql(
+        f"SELECT topic, \"partition\", \"offset\", value FROM '{sf001}/trade_messages.parquet'").fetchall()}
+    minutes = defaultdict(list)
+    for key, (_, s, p, t, v, _poll) in accepted(landed[0]).items():
+        minutes[(s, ref.minute(t))].append((values[key], v or 0.0))
+    expected = [(s, ref.instant(m), len(sent) - len(set(sent)), sum(v for _, v in sent), sum(v for _, v in set(sent)))
+                for (s, m), sent in minutes.items() if len(set(sent)) < len(sent)]
+    assert expected
+    check(batch.resent_trades(spark, sf001), ["symbol", "timestamp", "resends", "volume", "clean_volume"], expected)

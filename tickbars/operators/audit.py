@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickbars.functions import numbers, timecols
 from tickbars.operators import bars as bar_ops
@@ -159,3 +160,53 @@ def symbol_activity(trades: DataFrame) -> DataFrame:
                  F.coalesce(numbers.exact_sum(F.col("_vol")), F.lit(0.0)).alias("volume"),
                  timecols.instant_from_ms(F.min("_first")).alias("first_trade"),
                  timecols.instant_from_ms(F.max("_last")).alias("last_trade")))
+
+
+def append_delays(trades: DataFrame) -> DataFrame:
+    """``hour, delay, n``: how many trades of an hour reached the topic ``delay`` ms after they happened.
+
+    ``trades`` are accepted trades, each message once, with the topic's append
+    time in ``timestamp``; the hour is that of the append time, in UTC.
+    """
+    appended = F.unix_millis("timestamp")
+    return (trades.groupBy((appended - F.pmod(appended, F.lit(3_600_000))).alias("hour"),
+                           (appended - F.col("t")).alias("delay")).agg(F.count("*").alias("n")))
+
+
+def delay_report(delays: DataFrame, bound_ms: int = 120_000) -> DataFrame:
+    """Exact delay percentiles of every hour of ``delays`` (see ``append_delays``).
+
+    A percentile is the least delay that occurs and that at least so many percent
+    of the hour's trades do not exceed. Delays are ranked within each minute of
+    delay and the minutes within the hour, so a busy hour is spread over tasks.
+    """
+    delays = delays.withColumn("_band", F.floor(F.col("delay") / 60_000))
+    in_hour = Window.partitionBy("hour")
+    bands = (delays.groupBy("hour", "_band").agg(F.sum("n").alias("_in_band"))
+             .select("hour", "_band", F.sum("_in_band").over(in_hour).alias("_all"),
+                     (F.sum("_in_band").over(in_hour.orderBy("_band")) - F.col("_in_band")).alias("_before")))
+    rank = F.col("_before") + F.sum("n").over(Window.partitionBy("hour", "_band").orderBy("delay"))
+    return (delays.join(bands, ["hour", "_band"]).withColumn("_rank", rank)
+            .groupBy("hour")
+            .agg(F.sum("n").alias("trades"),
+                 *[F.min(F.when(100 * F.col("_rank") >= q * F.col("_all"), F.col("delay"))).alias(f"p{q}") for q in (50, 95, 99)],
+                 F.max("delay").alias("max_delay"),
+                 F.sum(F.when(F.col("delay") > bound_ms, F.col("n")).otherwise(0)).alias("over_bound"))
+            .withColumn("hour", timecols.instant_from_ms(F.col("hour"))))
+
+
+def resent_trades(trades: DataFrame) -> DataFrame:
+    """Symbol-minutes with a trade that was sent more than once, and what that adds to their volume.
+
+    ``trades`` are accepted trades, each message once; those with equal
+    ``payload`` (the message's bytes or a digest of them) are one trade and its
+    resends. Null volumes count as 0.
+    """
+    volume = F.coalesce(F.col("v"), F.lit(0.0))
+    sent = (trades.groupBy(F.col("s").alias("symbol"), timecols.minute_start_ms(F.col("t")).alias("_m"), "payload")
+            .agg(F.count("*").alias("_n"), numbers.exact_sum(volume).alias("_all"), F.max(volume).alias("_once")))
+    return (sent.groupBy("symbol", "_m")
+            .agg((F.sum("_n") - F.count("*")).alias("resends"), numbers.exact_sum(F.col("_all")).alias("volume"),
+                 numbers.exact_sum(F.col("_once")).alias("clean_volume"))
+            .where(F.col("resends") > 0)
+            .select("symbol", timecols.instant_from_ms(F.col("_m")).alias("timestamp"), "resends", "volume", "clean_volume"))

@@ -79,6 +79,28 @@ def bars_in_range(bars: DataFrame, start: dt.datetime, end: dt.datetime) -> Data
         & (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
 
 
+WIDTHS_SECONDS = {"5m": 300, "1h": 3600, "1d": 86_400}
+
+
+def roll_up(bars: DataFrame, widths: dict[str, int] | None = None) -> DataFrame:
+    """Wider bars from one-minute bars, for all ``widths`` (name: seconds) at once.
+
+    Buckets start at whole multiples of their width since 1970-01-01 00:00 UTC.
+    One aggregate with a map-side step serves all widths, so the table is read
+    and shuffled once.
+    """
+    widths = widths or WIDTHS_SECONDS
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("width"), F.lit(s).cast("long").alias("seconds"))
+                               for n, s in widths.items()]))
+    seconds = F.unix_seconds("timestamp")
+    return (bars.select("*", each.alias("_w"))
+            .groupBy(F.col("_w.width").alias("width"), "symbol",
+                     F.timestamp_seconds(seconds - F.pmod(seconds, F.col("_w.seconds"))).alias("_start"))
+            .agg(F.min_by("open", "timestamp").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max_by("close", "timestamp").alias("close"), F.sum("volume").alias("volume"), F.count("*").alias("bars"))
+            .select("width", "symbol", F.col("_start").alias("timestamp"), "open", "high", "low", "close", "volume", "bars"))
+
+
 def sorted_bars(bars: DataFrame) -> DataFrame:
     """All bars in one total order: symbol ascending (binary), then timestamp."""
     return bars.select(*STORED).orderBy("symbol", "timestamp")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators import audit, frames as frame_ops, polls, reads, trades as trade_ops
+from tickbars.operators import audit, frames as frame_ops, polls, reads, sessions, trades as trade_ops
 from tickbars.operators import bars as bar_ops
 from tickbars.operators.watchlist import keep_watched
 from tickbars.sources import bar_table, topic
@@ -218,6 +218,19 @@ def late_trades_per_poll(spark: SparkSession, data_dir: str, delay_ms: int = 120
             .select("poll_id", "trades", "late", F.timestamp_millis("watermark_ms").alias("watermark")))
 
 
+def trade_delays(spark: SparkSession, data_dir: str, bound_ms: int = 120_000) -> DataFrame:
+    """Per hour: how long trades took to reach the topic, and how many took longer than ``bound_ms``."""
+    trades = trade_ops.accepted(normalized_messages(spark, data_dir, keep=("timestamp",)))
+    return audit.delay_report(stage(audit.append_delays(trades), "delays"), bound_ms)
+
+
+def resent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose volume is inflated by trades that were sent more than once."""
+    typed = trade_ops.accepted(trade_ops.normalize_messages(messages(spark, data_dir), keep=("value",)))
+    digest = F.unhex(F.sha2("value", 256))
+    return audit.resent_trades(trade_ops.each_once(typed.withColumn("payload", digest).drop("value")))
+
+
 def bars_refused(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of the trade topic that the storage rules refuse, with the reason."""
     checked = bar_ops.check_bars(bar_ops.to_storage(topic_bars(spark, data_dir)))
@@ -289,6 +302,23 @@ def bars_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.sorted_bars(stored_bars(spark, data_dir))
 
 
+def bars_rolled_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute, hourly and daily bars from the stored bars."""
+    return reads.roll_up(stored_bars(spark, data_dir))
+
+
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches without bars of watched symbols inside their trading hours."""
+    return sessions.bar_gaps(stored_bars(spark, data_dir), read_table(spark, data_dir, "watchlist"),
+                             read_table(spark, data_dir, "trading_hours"))
+
+
+def bars_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A bar for every trading minute of watched symbols, quiet ones at the last close."""
+    return sessions.fill_gaps(stored_bars(spark, data_dir), read_table(spark, data_dir, "watchlist"),
+                              read_table(spark, data_dir, "trading_hours"))
+
+
 def bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where stored bars and bars recomputed from trade records disagree."""
     recomputed = audit.recompute_storable(ticks(spark, data_dir))

@@ -47,6 +47,12 @@ WATCHLIST = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
+TRADING_HOURS = T.StructType([
+    T.StructField("asset_class", T.StringType()),
+    T.StructField("opens_at", T.TimestampType()),
+    T.StructField("closes_at", T.TimestampType()),
+])
+
 # Storage types of the bar table: prices NUMERIC(10,4), volume NUMERIC(15,4).
 PRICE_TYPE = T.DecimalType(10, 4)
 VOLUME_TYPE = T.DecimalType(15, 4)
@@ -84,4 +90,5 @@ TABLES = {
     "consumer_offsets": CONSUMER_OFFSETS,
     "watchlist": WATCHLIST,
     "bars_1min": BARS_1MIN,
+    "trading_hours": TRADING_HOURS,
 }
