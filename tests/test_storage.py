@@ -83,3 +83,22 @@ def test_empty_upsert_writes_nothing(spark, scratch):
     empty = bars(spark, []).where(F.lit(False))
     assert bar_table.upsert_bars(spark, path, bar_ops.storable(empty)) == 0
     assert sorted(os.walk(path)) == listing
+
+
+def test_upserted_dates_have_files_of_narrow_symbol_ranges(spark, scratch):
+    day = dt.datetime(2026, 2, 3)
+    price = Decimal("1.0000")
+    rows = [(day + dt.timedelta(minutes=m, days=d), f"S{s:03d}", price, price, price, price, price, (day + dt.timedelta(days=d)).date())
+            for s in range(100) for m in range(5) for d in range(2)]
+    table = f"{scratch}/bars"
+    bar_table.create_bar_table(spark, table)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        bar_table.upsert_bars(spark, table, spark.createDataFrame(rows, schemas.BARS_1MIN).repartition(8))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = (bar_table.read_bar_table(spark, table).groupBy("bar_date", F.input_file_name().alias("file"))
+             .agg(F.min("symbol").alias("low"), F.max("symbol").alias("high")).orderBy("bar_date", "low").collect())
+    assert 2 < len(files) <= 6
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]) if a.bar_date == b.bar_date)

@@ -21,16 +21,13 @@ def batch_counts(normalized: DataFrame) -> DataFrame:
 
     ``normalized`` holds each message once, with poll_id, s, p, t and reason.
     """
-    counts = normalized.groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("trades"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejects"))
-    priced = normalized.where(F.col("reason").isNull() & F.col("p").isNotNull())
-    bars = (priced.select("poll_id", "s", timecols.minute_start_ms(F.col("t")).alias("_m"))
-            .distinct().groupBy("poll_id").agg(F.count(F.lit(1)).alias("bars")))
-    return (counts.join(bars, "poll_id", "left")
-            .select("poll_id", "messages", "trades", "rejects",
-                    F.coalesce(F.col("bars"), F.lit(0)).cast("bigint").alias("bars")))
+    minutes = (normalized.groupBy("poll_id", "s", timecols.minute_start_ms(F.col("t")).alias("_m"))
+               .agg(F.count("*").alias("_messages"), F.count(F.when(F.col("reason").isNull(), 1)).alias("_trades"),
+                    F.count(F.when(F.col("reason").isNull(), F.col("p"))).alias("_priced")))
+    return (minutes.groupBy("poll_id")
+            .agg(F.sum("_messages").alias("messages"), F.sum("_trades").alias("trades"),
+                 F.sum(F.col("_messages") - F.col("_trades")).alias("rejects"),
+                 F.count(F.when(F.col("_priced") > 0, 1)).alias("bars")))
 
 
 def partial_bar_audit(trades: DataFrame) -> DataFrame:
@@ -95,10 +92,11 @@ def resume_positions(messages: DataFrame, commits: DataFrame, group_id: str) ->
 
 
 def unconsumed(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
-    """Messages at or after the group's resume position of their partition."""
-    positions = bounded_broadcast(resume_positions(messages, commits, group_id))
-    return (messages.join(positions, "partition")
-            .where(F.col("offset") >= F.col("resume_offset")).drop("resume_offset"))
+    """Messages that a group has not consumed: those at or after its last commit
+    in their partition, or all where it never committed. Reads the topic once."""
+    current = latest_commits(commits.where(F.col("group_id") == F.lit(group_id))).select("partition", "committed")
+    return (messages.join(bounded_broadcast(current), "partition", "left")
+            .where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).drop("committed"))
 
 
 def reject_summary(frame_kinds: DataFrame, normalized: DataFrame) -> DataFrame:
