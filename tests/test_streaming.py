@@ -86,6 +86,26 @@ def test_split_minute_and_late_trade(spark, scratch, mode, lateness, first, seco
         assert [r.offset for r in spark.read.parquet(f"{scratch}/late").collect()] == [4]
 
 
+@pytest.mark.parametrize("files", [2, 5])
+@pytest.mark.parametrize("mode,first,second", [("cumulative", dec(10, 12, 10, 12, 3), dec(5, 6, 5, 6, 2)),
+                                               ("per_batch", dec(99, 99, 99, 99, 4), dec(6, 6, 6, 6, 1))])
+def test_polls_keep_their_meaning_when_a_batch_holds_many(spark, scratch, files, mode, first, second):
+    polls = [[trade(*x)] for x in SPLIT]
+    polls[1].append(b"not json")
+    polls[4].append(trade(4_000_000, 2_000_000, 1, s="BIG"))
+    land_messages(f"{scratch}/topic", polls)
+    bar_table.create_bar_table(spark, f"{scratch}/bars")
+    stream = stream_parquet(spark, f"{scratch}/topic", schemas.TRADE_MESSAGES, max_files_per_trigger=files)
+    start_bars(spark, stream, f"{scratch}/bars", f"{scratch}/ckpt", mode=mode, trigger=DRAIN, keep=("poll_id",),
+               late_path=f"{scratch}/late", rejects_path=f"{scratch}/rejects", refused_path=f"{scratch}/refused").await_all()
+    assert bars_of(spark, f"{scratch}/bars") == {("X", M0): first, ("X", M10): second}
+    if mode == "cumulative":
+        late = spark.read.parquet(f"{scratch}/late").collect()
+        assert [(r.poll_id, r.t, r.watermark) for r in late] == [(4, T0 + 3000, dt.datetime(2023, 3, 15, 13, 28, 1))]
+    assert [(r.poll_id, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(1, "malformed")]
+    assert [(r.symbol, r.reason) for r in spark.read.parquet(f"{scratch}/refused").collect()] == [("BIG", "out_of_range")]
+
+
 @pytest.mark.parametrize("polls", [1, 2, 3])
 @pytest.mark.parametrize("had_row", [True, False])
 def test_bar_that_outgrows_the_table_gives_way_to_the_row_before_it(spark, scratch, polls, had_row):

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests import brute_force as ref, compare
-from tickbars.plans import batch
+from tickbars.plans import batch, streams
 
 COLS = ["timestamp", "symbol", "open", "high", "low", "close", "volume", "bar_date"]
 
@@ -64,7 +64,8 @@ def test_poll_bars_and_counts(spark, sf001, landed):
         for (s, m), bar in ref.bars(trades).items():
             rows.append((poll, s, ref.instant(m)) + bar)
             n_bars[poll] += 1
-    check(batch.poll_bars(spark, sf001), ["poll_id", "symbol", "timestamp", "open", "high", "low", "close", "volume"], rows)
+    for job in (batch.poll_bars, streams.poll_bars):
+        check(job(spark, sf001), ["poll_id", "symbol", "timestamp", "open", "high", "low", "close", "volume"], rows)
     counts = defaultdict(lambda: [0, 0, 0])
     for r, *_rest, poll in norm.values():
         counts[poll][0] += 1
@@ -82,7 +83,8 @@ def test_loading_rules(spark, sf001, landed):
     for poll in sorted({v[5] for v in acc.values()}):
         trades = [(s, t, (pa, of), p, v) for (tp, pa, of), (r, s, p, t, v, pl) in acc.items() if pl == poll]
         last.update(ref.storable(ref.bars(trades)))
-    check(batch.bars_etl_per_batch(spark, sf001), COLS, final_table(stored, last))
+    for job in (batch.bars_etl_per_batch, streams.bars_etl_per_batch):
+        check(job(spark, sf001), COLS, final_table(stored, last))
 
 
 def test_watermark_and_late_trades(spark, sf001, landed):
@@ -103,8 +105,10 @@ def test_watermark_and_late_trades(spark, sf001, landed):
             late.append((tp, pa, of, poll, s, t, ref.instant(w)))
         else:
             on_time.append((s, t, (pa, of), p, v))
-    check(batch.late_trades(spark, sf001), ["topic", "partition", "offset", "poll_id", "symbol", "t", "watermark"], late)
-    check(batch.bars_etl_watermark(spark, sf001), COLS, final_table(landed[2], ref.storable(ref.bars(on_time))))
+    for job in (batch.late_trades, streams.late_trades):
+        check(job(spark, sf001), ["topic", "partition", "offset", "poll_id", "symbol", "t", "watermark"], late)
+    for job in (batch.bars_etl_watermark, streams.bars_etl_watermark):
+        check(job(spark, sf001), COLS, final_table(landed[2], ref.storable(ref.bars(on_time))))
 
 
 def test_resume_and_partial_bars(spark, sf001, landed):
@@ -119,8 +123,9 @@ def test_resume_and_partial_bars(spark, sf001, landed):
         smallest[pa] = min(smallest.get(pa, of), of)
     pending = [(s, t, (pa, of), p, v) for (tp, pa, of), (r, s, p, t, v, poll) in acc.items()
                if of >= (position[pa][1] if pa in position else smallest[pa])]
-    check(batch.resumed_bars(spark, sf001), ["symbol", "timestamp", "open", "high", "low", "close", "volume"],
-          [(s, ref.instant(m)) + b for (s, m), b in ref.bars(pending).items()])
+    for job in (batch.resumed_bars, streams.bars_etl_resume):
+        check(job(spark, sf001), ["symbol", "timestamp", "open", "high", "low", "close", "volume"],
+              [(s, ref.instant(m)) + b for (s, m), b in ref.bars(pending).items()])
     minutes = defaultdict(lambda: defaultdict(lambda: [0.0, False]))
     for (tp, pa, of), (r, s, p, t, v, poll) in acc.items():
         entry = minutes[(s, ref.minute(t))][poll]
