@@ -3,7 +3,8 @@
     python -m tickbars JOB DATA_DIR [--out PATH] [--master local[8]] [--checkpoint-dir DIR]
 
 JOB is a function name of ``tickbars.plans.batch`` or ``tickbars.plans.streams``
-(``python -m tickbars --list`` prints them). The result is written as Parquet
+(``python -m tickbars --list`` prints them); where both have it, the streaming
+job runs. The result is written as Parquet
 to ``--out``, or its first rows are shown.
 """
 

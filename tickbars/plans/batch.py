@@ -52,8 +52,8 @@ def frames_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frames_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames that cannot be handled, with the reason, value unchanged."""
-    return frame_ops.reject_frames(frames(spark, data_dir))
+    """Frames that cannot be handled, with the reason, value unchanged, written to a table of their own."""
+    return stage(frame_ops.reject_frames(frames(spark, data_dir)), "frame-rejects")
 
 
 def frame_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,9 +341,13 @@ def upsert_and_read(spark: SparkSession, data_dir: str, new_bars: DataFrame, nam
 
 
 def ticks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: whole bars of the trade records upserted into the bar table."""
-    new = bar_ops.storable(ohlcv_bars(spark, data_dir))
-    return upsert_and_read(spark, data_dir, new, "backfill")
+    """Backfill: whole bars of the trade records upserted into the bar table.
+
+    Bars that the storage rules refuse are written apart, with the reason.
+    """
+    bars = stage(ohlcv_bars(spark, data_dir), "backfill-bars")
+    stage(bar_ops.check_bars(bar_ops.to_storage(bars)).where(F.col("reason").isNotNull()), "backfill-refused")
+    return upsert_and_read(spark, data_dir, bar_ops.storable(bars), "backfill")
 
 
 def bars_etl_replay(spark: SparkSession, data_dir: str) -> DataFrame:
