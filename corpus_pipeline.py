@@ -26,8 +26,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_copies.near_copy_groups(docs)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Near copies have four fifths of their runs of five words in common.
+    """
+    groups = near_copies.near_copy_groups(docs, shingle=5, percent=80)
     return _without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
 
 

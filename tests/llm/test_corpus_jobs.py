@@ -92,34 +92,36 @@ def test_blind_trie_orders_strings():
     assert len(groups) == len(set(strings))
 
 
-def sets_of(texts):
+def sets_of(texts, shingle):
     words = [(t or "").encode().lower().split() for t in texts]
-    return [{tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set() for w in words]
+    return [{tuple(w[k:k + shingle]) for k in range(max(1, len(w) - shingle + 1))} if w else set() for w in words]
 
 
-def test_near_copies_equal_brute_force(docs):
-    sets = sets_of(made_up_texts())
+@pytest.mark.parametrize("shingle, percent", [(3, 90), (5, 80)])
+def test_near_copies_equal_brute_force(docs, shingle, percent):
+    sets = sets_of(made_up_texts(), shingle)
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    got = by_id(near_copies.near_copy_groups(docs))
+    got = by_id(near_copies.near_copy_groups(docs, shingle, percent))
     assert {i: (got[i].n_shingles, got[i].component_id) for i in got if i is not None} == {
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [90, 80])
 @pytest.mark.parametrize("documents", [100, 10 ** 12])
-def test_linked_sets_share_a_signature(documents):
+def test_linked_sets_share_a_signature(documents, percent):
     pick = np.random.default_rng(1)
     for size in (1, 5, 10, 11, 19, 20, 57, 148, 900):
         a = np.sort(pick.integers(0, 1 << 63, size, np.uint64))
-        for extra in range(0, size // 9 + 1):
+        for extra in range(0, size * (100 - percent) // percent + 1):
             other = np.sort(np.append(a, pick.integers(0, 1 << 63, extra, np.uint64)))
-            if 100 * size < 90 * len(other):
+            if 100 * size < percent * len(other):
                 continue
-            (w1, l1), (w2, l2) = near_copies.signatures(np.append(a, other), np.array([size, len(other)]), documents)
+            (w1, l1), (w2, l2) = near_copies.signatures(np.append(a, other), np.array([size, len(other)]), documents, percent)
             assert set(w1) & (set(w2) | set(l2)) or set(l1) & set(w2)
 
 

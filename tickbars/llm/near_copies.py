@@ -1,4 +1,4 @@
-"""Link documents whose sets of word shingles have a Jaccard similarity of 0.9 or more.
+"""Link documents whose sets of word shingles have a high Jaccard similarity.
 
 Two such sets of about the same size differ in few shingles. All possible
 shingles are dealt into segments, the same for all sets of a size band, and with
@@ -6,6 +6,10 @@ more segments than differences two linked sets agree in a whole segment. Where
 segments would often be empty, fewer and larger ones are used, and a segment that
 lacks one shingle also counts as agreement; the cheaper way is chosen by band.
 
+Below a similarity of 0.9 segments are small, and matching them all would cost too
+much. There a set must first show that other sets have enough of its leading
+shingles, which sets without a near copy seldom do.
+
 Sets that agree in a segment form candidate clusters, and only a cluster's texts
 are brought together and compared exactly. Copies with equal sets are compared
 once, and large clusters are compared block by block.
@@ -13,7 +17,7 @@ once, and large clusters are compared block by block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -26,9 +30,12 @@ from tickbars.llm.links import connected_components
 from tickbars.llm.tables import staged
 from tickbars.llm.texts import LOWER, steps
 
+#: Words of a shingle, unless the caller says otherwise.
 SHINGLE = 3
 #: Two sets link if 100 times their intersection is at least this many times their union.
 PERCENT = 90
+#: One in so many shingles of a set, at least, leads both it and its near copy.
+LEADING = 10
 #: Documents of a cluster that are compared with each other or another block at a time.
 BLOCK = 500
 #: Shingles of one call that compares clusters.
@@ -42,19 +49,19 @@ def _mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[bytes], shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of some texts as hashes, in order of text and hash, and how many each text has."""
     by_doc = [t.translate(LOWER).split() for t in texts]
     sizes = np.array([len(w) for w in by_doc], np.int64)
-    words = np.empty(int(sizes.sum()) + SHINGLE, object)
-    words[:] = [w for doc in by_doc for w in doc] + [b""] * SHINGLE
+    words = np.empty(int(sizes.sum()) + shingle, object)
+    words[:] = [w for doc in by_doc for w in doc] + [b""] * shingle
     codes = pd.util.hash_array(words, categorize=False)
     doc = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     # A text with fewer words is one shingle; its missing words count as none.
-    starts = np.flatnonzero(place <= np.maximum(sizes[doc] - SHINGLE, 0))
+    starts = np.flatnonzero(place <= np.maximum(sizes[doc] - shingle, 0))
     total = np.zeros(len(starts), np.uint64)
-    for k in range(SHINGLE):
+    for k in range(shingle):
         there = place[starts] + k < sizes[doc[starts]]
         total = np.where(there, _mixed(total + codes[starts + k]), total)
     doc = doc[starts]
@@ -65,48 +72,63 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def band_edge(band: int) -> int:
+def band_edge(band: int, percent: int = PERCENT) -> int:
     """The smallest set size of a band. Linked sets lie in one band or in neighbouring ones."""
-    return 1 if band == 0 else max(band_edge(band - 1) + 1, -(-band_edge(band - 1) * 100 // PERCENT))
+    if band == 0:
+        return 1
+    below = band_edge(band - 1, percent)
+    return max(below + 1, -(-below * 100 // percent))
+
+
+@cache
+def band_edges(percent: int) -> np.ndarray:
+    """Where all bands but the first start, up to sets larger than any text has."""
+    edges = [band_edge(1, percent)]
+    while edges[-1] < 1 << 40:
+        edges.append(band_edge(len(edges) + 1, percent))
+    return np.array(edges)
 
 
 @cache
-def segments(band: int, documents: int) -> tuple[int, int]:
+def segments(band: int, documents: int, percent: int = PERCENT) -> tuple[int, int]:
     """How many segments agree as a whole, and how many may lack one shingle, for linked sets of a band.
 
     The smaller of the two sets is in the band. They differ in at most
     ``differences`` shingles, so some segment agrees if the former count once, the
     latter twice, and together they exceed that. Chosen is the cheapest split: a
     set writes one row for each signature, and meets others that merely lack the
-    same segment.
+    same segment. More than one such chance meeting for each set would tie all
+    sets into one cluster, so that is avoided at any price.
     """
-    smaller = band_edge(band + 1) - 1
-    differences = (smaller + smaller * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
+    smaller = band_edge(band + 1, percent) - 1
+    differences = (smaller + smaller * 100 // percent) * (100 - percent) // (100 + percent)
 
     def exact(loose: int) -> int:
         return max(differences + 1 - 2 * loose, 0)
 
     def cost(loose: int) -> float:
         count = exact(loose) + loose
-        size = band_edge(band) / count
-        return count + loose * size + documents / 40 * count * np.exp(-2 * size)
+        size = band_edge(band, percent) / count
+        meetings = documents / 40 * count * np.exp(-2 * size)
+        return count + loose * size + meetings * (1 if meetings <= 1 else 1000)
 
     loose = min(range(differences // 2 + 2), key=cost)
     return exact(loose), loose
 
 
-def signatures(hashes: np.ndarray, sizes: np.ndarray, documents: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def signatures(hashes: np.ndarray, sizes: np.ndarray, documents: int,
+               percent: int = PERCENT) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each set its signatures: of whole segments, and of segments less one shingle.
 
     A segment's signature is a sum over its shingles, so leaving one out is a subtraction.
     """
-    edges = np.array([band_edge(b) for b in range(1, 300)])
+    edges = band_edges(percent)
     found = []
     for own, size in zip(np.split(hashes, np.cumsum(sizes)[:-1]), sizes):
         whole, less = [], []
         band = int(np.searchsorted(edges, size, "right"))
         for b in {band, max(band - 1, 0)} if size else ():
-            exact, loose = segments(b, documents)
+            exact, loose = segments(b, documents, percent)
             segment = (_mixed(own, 1) % np.uint64(exact + loose)).astype(np.int64)
             part = _mixed(own, 2)
             total = np.zeros(exact + loose, np.uint64)
@@ -120,19 +142,30 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, documents: int) -> list[tu
     return found
 
 
+def leading_shingles(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The lowest hashes of each set, in the form of ``signatures``.
+
+    Of n shingles a near copy lacks at most those beyond ``percent``. With a
+    ``LEADING``-th more than that, the first common shingles lead both sets.
+    """
+    none = np.empty(0, np.uint64)
+    return [(own[:size + -(-size // LEADING) - -(-size * percent // 100)], none)
+            for own, size in zip(np.split(hashes, np.cumsum(sizes)[:-1]), sizes)]
+
+
 SKETCH = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.binary(),
                     "whole": pa.list_(pa.int64()), "less": pa.list_(pa.int64())})
 
 
-def _sketch(documents: int):
+def _sketch(shingle: int, sign: Callable[[np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch["doc_id"], 0
             for texts in steps(batch["text"].to_pylist()):
-                hashes, sizes = shingle_sets(texts)
-                found = signatures(hashes, sizes, documents)
+                hashes, sizes = shingle_sets(texts, shingle)
+                found = sign(hashes, sizes)
                 ends = np.cumsum(sizes)
-                sums = [np.concatenate([[0], np.cumsum(_mixed(hashes, k))]).astype(np.uint64) for k in (1, 2)]
+                sums = [np.append(np.uint64(0), np.cumsum(_mixed(hashes, k))) for k in (1, 2)]
                 keys = np.stack([s[ends] - s[ends - sizes] for s in sums], 1)
                 yield pa.RecordBatch.from_arrays([
                     ids[done:done + len(texts)], pa.array(sizes), pa.array([k.tobytes() for k in keys]),
@@ -142,7 +175,7 @@ def _sketch(documents: int):
     return work
 
 
-def linked(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def linked(hashes: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Which of some sets link, as a square of booleans."""
     count = len(sizes)
     owner = np.repeat(np.arange(count), sizes)
@@ -158,7 +191,7 @@ def linked(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         table = np.zeros((count, min(4096, len(common) - start)), np.float32)
         table[owner[rows], column[rows] - start] = 1
         both += table @ table.T
-    return (100 * both >= PERCENT * (sizes[:, None] + sizes - both)) & (both > 0)
+    return (100 * both >= percent * (sizes[:, None] + sizes - both)) & (both > 0)
 
 
 def _first_links(ids: np.ndarray, link: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -174,16 +207,26 @@ def _first_links(ids: np.ndarray, link: np.ndarray) -> Iterator[tuple[int, int]]
             yield from ((int(ids[start]), int(i)) for i in ids[edge])
 
 
-def _compare(batch: pd.DataFrame) -> pd.DataFrame:
+def _compare(batch: pd.DataFrame, shingle: int, percent: int) -> pd.DataFrame:
     """Links within each cluster of a batch."""
     found = []
     for _, own in batch.groupby(["cluster", "block", "other"], sort=False):
-        parts = [shingle_sets(texts) for texts in steps(own["text"])]
+        parts = [shingle_sets(texts, shingle) for texts in steps(own["text"])]
         hashes, sizes = (np.concatenate(x) for x in zip(*parts))
-        found += _first_links(own["doc_id"].to_numpy(), linked(hashes, sizes))
+        found += _first_links(own["doc_id"].to_numpy(), linked(hashes, sizes, percent))
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def with_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` of the sets of which other sets have as many leading shingles as a near copy would."""
+    rows = sets.select("doc_id", "n_shingles", F.explode("whole").alias("shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("shingle")
+    # A near copy may be smaller and then has fewer leading shingles.
+    least = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / LEADING)
+    return (rows.join(shared, "shingle").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= least).select("doc_id").distinct())
+
+
 def candidate_clusters(sets: DataFrame) -> DataFrame:
     """``id, component``: sets joined by signatures. Each signature ties its sets to the smallest one."""
     rows = sets.select("doc_id", F.explode("whole").alias("signature"), F.lit(True).alias("whole")).unionAll(
@@ -193,7 +236,7 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     return connected_components(rows.join(first, "signature").select(F.col("first").alias("a"), F.col("doc_id").alias("b")), "candidates")
 
 
-def compared_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame) -> DataFrame:
+def compared_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``a, b``: enough of the links in candidate clusters to connect all documents that links connect."""
     crowd = clusters.groupBy("component").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")
@@ -208,25 +251,42 @@ def compared_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame) -> Da
     # Clusters grow with the corpus, so they are not to be broadcast at any size.
     return (texts.join(work.hint("merge"), texts["doc_id"] == work["id"])
             .select(F.pmod(F.xxhash64("cluster", "block", "other"), F.lit(calls)).alias("call"), "cluster", "block", "other", "doc_id", "text")
-            .groupBy("call").applyInPandas(lambda batch: _compare(batch), "a long, b long"))
+            .groupBy("call").applyInPandas(lambda batch: _compare(batch, shingle, percent), "a long, b long"))
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
+def near_copy_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
-    ``component_id`` is the smallest id that links lead to, the document's own if
-    there is none. A text with fewer than three words is one shingle; without
-    words it has none and links to nothing. Rows without an id get no component
-    and link nothing; ids should be unique, and rows that share one are linked.
+    Documents link if their sets of runs of ``shingle`` words have a Jaccard
+    similarity of ``percent`` hundredths or more. ``component_id`` is the smallest
+    id that links lead to, the document's own if there is none. A text with fewer
+    words than a shingle is one shingle; without words it has none and links to
+    nothing. Rows without an id get no component and link nothing; ids should be
+    unique, and rows that share one are linked.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    sketch = staged(rows.mapInArrow(_sketch(docs.count()), "doc_id long, n_shingles long, set_key binary, whole array<long>, less array<long>"), "shingles")
+
+    def sketched(some: DataFrame, name: str, sign: Callable) -> DataFrame:
+        return staged(some.mapInArrow(_sketch(shingle, sign), "doc_id long, n_shingles long, set_key binary, whole array<long>, less array<long>"), name)
+
+    def signed(some: DataFrame, documents: int) -> DataFrame:
+        return sketched(some, "shingles", lambda hashes, sizes: signatures(hashes, sizes, documents, percent))
+
+    def one_of_each(some: DataFrame) -> DataFrame:
+        return some.join(firsts.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
+
+    few = percent < PERCENT
+    sketch = (sketched(rows, "leading-shingles", lambda hashes, sizes: leading_shingles(hashes, sizes, percent)) if few
+              else signed(rows, docs.count()))
     known = sketch.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = staged(known.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles")), "distinct-sets")
-    sets = known.join(firsts.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
+    sets = one_of_each(known)
+    if few:
+        likely = staged(with_shared_shingles(sets, percent), "likely-copies")
+        sets = one_of_each(signed(rows.join(likely.hint("merge"), "doc_id", "left_semi"), likely.count()))
     clusters = staged(candidate_clusters(sets), "clusters")
     sizes = firsts.groupBy(F.col("first").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles"))
-    groups = staged(connected_components(compared_links(rows, clusters, sizes), "near-copies"), "groups")
+    groups = staged(connected_components(compared_links(rows, clusters, sizes, shingle, percent), "near-copies"), "groups")
     named = (firsts.join(groups, firsts["first"] == groups["id"], "left")
              .select("set_key", F.coalesce("component", "first").alias("component_id")))
     return (sketch.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
