@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickbars.llm import (decontamination, host_quality, language, licenses, mixing, near_copies, repeats, token_counts,
                           toxicity, warc)
 from tickbars.llm.links import connected_components
+from tickbars.llm.texts import held_out, sampled
 
 DOCS = "doc_id long, text string, lang string, source string, hash string"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -183,6 +184,15 @@ def test_licenses(spark):
     assert {i: r["licenses"] for i, r in got.items()} == {1: ["MIT"], 2: [], 3: [], 4: []}
 
 
+def test_a_rare_language_is_learnt_among_many_documents(spark):
+    common = spark.range(150_000).selectExpr("id AS doc_id", "'the cat and the dog' AS text", "'en' AS lang")
+    rare = spark.range(200_000, 200_100).withColumn("text", F.lit("žluťoučký kůň úpěl"))
+    one = rare.where(~held_out(F.col("id")) & ~sampled(F.col("id"), 0.5)).agg(F.min("id")).first()[0]
+    rare = rare.select(F.col("id").alias("doc_id"), "text", F.when(F.col("id") == one, "cs").alias("lang"))
+    judged = language.identify_languages(common.unionAll(rare)).where("doc_id >= 200000").collect()
+    assert {r.lang_pred for r in judged} == {"cs"}
+
+
 def test_language_and_toxicity_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = spark.createDataFrame([(-1, None), (-2, "123 !?")], "doc_id long, text string")

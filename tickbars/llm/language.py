@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.texts import held_out, sampled, steps
+from tickbars.llm.texts import held_out, steps
 
 UNKNOWN = "und"
 #: Letters in one case, one symbol for all other ASCII, and every byte of non-ASCII characters.
@@ -39,33 +39,34 @@ def _trigrams(texts: list[bytes], symbol: np.ndarray, size: int) -> tuple[np.nda
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    """Trigrams of each language with their counts; only those seen are held."""
+    counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        langs = batch["lang"].to_pylist()
-        for lang in set(langs):
-            own = (t for t, x in zip(batch["text"].to_pylist(), langs) if x == lang)
-            total = counts.setdefault(lang, np.zeros(N_SYMBOLS ** 3, np.int64))
+        by_lang: dict[str, list[bytes]] = {}
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            by_lang.setdefault(lang, []).append(text)
+        for lang, own in by_lang.items():
             for texts in steps(own, STEP):
                 codes, spans = _trigrams(texts, SYMBOL, N_SYMBOLS)
-                for start, end in spans:
-                    np.add.at(total, codes[start:end], 1)
-    for lang, total in counts.items():
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"lang": [lang] * len(seen), "code": seen, "n": total[seen]})
-
-
-def learn_counts(docs: DataFrame, sample_rows: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+                between = spans[:-1, 1]
+                seen, n = np.unique(np.delete(codes, np.append(between, between + 1)), return_counts=True)
+                if lang in counts:
+                    before, total = counts[lang]
+                    seen, place = np.unique(np.append(before, seen), return_inverse=True)
+                    n = np.bincount(place, np.append(total, n)).astype(np.int64)
+                counts[lang] = seen, n
+    for lang, (seen, n) in counts.items():
+        yield pa.RecordBatch.from_pydict({"lang": [lang] * len(seen), "code": seen.astype(np.int64), "n": n})
+
+
+def learn_counts(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Trigram codes and their counts for each language in ``docs``.
 
-    Counts a sample of about ``sample_rows`` documents (all, if there are fewer).
-    What reaches the driver is bounded by the alphabet, not by the text.
+    Counts every labelled document that is not held out, so that rare languages
+    are learnt too. What reaches the driver is bounded by the alphabet, not by the text.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    rows = labelled.count()
-    if not rows:
-        return {}
-    counted = (labelled.where(sampled(F.col("doc_id"), min(1.0, sample_rows / rows)))
-               .select("lang", F.col("text").cast("binary").alias("text"))
+    counted = (labelled.select("lang", F.col("text").cast("binary").alias("text"))
                .mapInArrow(_count_trigrams, "lang string, code long, n long")
                .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
     return {lang: (own["code"].to_numpy(), own["n"].to_numpy()) for lang, own in sorted(counted.groupby("lang"))}
@@ -114,16 +115,12 @@ class ContextTrees:
         return lengths
 
 
-def identify_languages(docs: DataFrame, sample_rows: int = 40_000) -> DataFrame:
-    """Predict the language of every text: ``doc_id, held_out, lang_pred, score``.
-
-    Learns from ``text`` and ``lang`` of rows that are not held out (about
-    ``sample_rows`` of them at most); predictions see the text alone. ``score``
-    is the share of the winning language in the texts' likelihood. Texts that
-    are null or have no letter are ``und`` with score 0, and so is everything if
-    no row has a language to learn from. One row per input row.
-    """
-    counts = learn_counts(docs, sample_rows)
+def with_languages(docs: DataFrame) -> DataFrame:
+    """Adds ``has_letter, lang_pred, score`` to every row of ``docs``, as ``identify_languages`` predicts them."""
+    counts = learn_counts(docs)
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not counts:
+        return docs.withColumns({"has_letter": has_letter, "lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     @F.pandas_udf("lang string, score double")
@@ -138,12 +135,20 @@ def identify_languages(docs: DataFrame, sample_rows: int = 40_000) -> DataFrame:
                 score.append(1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1))
             yield pd.DataFrame({"lang": languages[np.concatenate(best)], "score": np.concatenate(score).round(6)})
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if not counts:
-        return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"),
-                           F.lit(0.0).alias("score"))
-    judged = docs.select("doc_id", has_letter.alias("has_letter"), predict(F.col("text").cast("binary")).alias("p"))
-    return judged.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"),
-        F.when(F.col("has_letter"), F.col("p.lang")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(F.col("has_letter"), F.col("p.score")).otherwise(0.0).alias("score"))
+    judged = docs.withColumns({"has_letter": has_letter, "_p": predict(F.col("text").cast("binary"))})
+    return judged.withColumns({
+        "lang_pred": F.when(F.col("has_letter"), F.col("_p.lang")).otherwise(UNKNOWN),
+        "score": F.when(F.col("has_letter"), F.col("_p.score")).otherwise(0.0)}).drop("_p")
+
+
+def identify_languages(docs: DataFrame) -> DataFrame:
+    """Predict the language of every text: ``doc_id, held_out, lang_pred, score``.
+
+    Learns from ``text`` and ``lang`` of all rows that are not held out;
+    predictions see the text alone. ``score`` is the share of the winning language
+    in the texts' likelihood. Texts that are null or have no letter are ``und``
+    with score 0, and so is everything if no row has a language to learn from.
+    One row per input row.
+    """
+    return with_languages(docs.select("doc_id", "text", "lang")).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
