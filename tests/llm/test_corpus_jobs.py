@@ -85,6 +85,17 @@ def test_rows_that_share_an_id_but_not_a_text_keep_their_bytes(spark):
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (2, 0), (2, 0), (3, len(passage))]
 
 
+def test_passages_far_into_a_long_text_are_found(spark):
+    passage = "one passage that is long enough to be taken out when it comes again"
+    noise = np.random.default_rng(3).integers(97, 123, 17_000_000, np.uint8).tobytes().decode()
+    border = noise[repeats.PIECE - 40:repeats.PIECE + 40]
+    rows = [(1, passage), (2, border), (3, noise + passage)]
+    got = by_id(repeats.removal_report(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert (got[3].n_removed, got[3].n_spans) == (len(border) + len(passage), 2)
+    kept = noise.replace(border, "").encode()
+    assert got[3].kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
 def test_blind_trie_orders_strings():
     pick = random.Random(2)
     strings = [bytes(pick.choice(b"ab\0") for _ in range(6)) for _ in range(200)]

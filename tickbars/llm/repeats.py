@@ -35,6 +35,8 @@ SPLIT = REACH // 2 + 1
 #: Bytes that quicksort compares, eight at a time, before tries take over.
 SHALLOW = 16
 STEP = 2_000_000
+#: Strings of a text that one step takes at most; with the rest of a step, their positions must fit in 24 bits.
+PIECE = 4_000_000
 BUCKET_BYTES = 12_000_000
 
 _POSITION = np.uint64((1 << 24) - 1)
@@ -74,8 +76,18 @@ class Frames:
         return np.stack([self.docs, self.firsts, self.firsts + self.bounds[:, 1] - self.bounds[:, 0]], 1)
 
 
-def cut_frames(ids: np.ndarray, texts: list[bytes]) -> tuple[Frames, np.ndarray]:
-    """The frames that cover all strings of some texts, and a hash of the anchor of each."""
+def pieces(texts: list[bytes | None]) -> Iterator[tuple[int, int, bytes]]:
+    """Texts cut so that each string is whole in one piece: the text's place in the list, where the piece starts, and the piece."""
+    for i, text in enumerate(texts):
+        for start in range(0, max(len(text or b"") - LENGTH + 1, 1), PIECE):
+            yield i, start, (text or b"")[start:start + PIECE + LENGTH - 1]
+
+
+def cut_frames(ids: np.ndarray, offsets: np.ndarray, texts: list[bytes]) -> tuple[Frames, np.ndarray]:
+    """The frames that cover all strings of some pieces of text, and a hash of the anchor of each.
+
+    ``offsets`` says where in its document each piece starts.
+    """
     data = np.frombuffer(bytes(REACH) + b"".join(texts) + bytes(FRAME), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes) - sizes
@@ -102,7 +114,7 @@ def cut_frames(ids: np.ndarray, texts: list[bytes]) -> tuple[Frames, np.ndarray]
     column = np.arange(FRAME)
     text *= (column >= bounds[:, :1]) & (column < bounds[:, 1:])
     doc = np.searchsorted(starts, firsts, "right") - 1
-    return Frames(ids[doc], firsts - starts[doc], bounds.astype(np.uint8), text), rank[anchors] >> np.uint64(24)
+    return Frames(ids[doc], firsts - starts[doc] + offsets[doc], bounds.astype(np.uint8), text), rank[anchors] >> np.uint64(24)
 
 
 def settle_copies(frames: Frames) -> tuple[Frames, np.ndarray, np.ndarray]:
@@ -262,9 +274,10 @@ def _file_under_anchors(buckets: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor()
         for batch in batches:
-            ids, done = batch["doc_id"].to_numpy(), 0
-            for texts in steps(batch["text"].to_pylist(), STEP):
-                frames, anchors = cut_frames(ids[done:done + len(texts)], texts)
+            owners, offsets, parts = zip(*pieces(batch["text"].to_pylist())) if len(batch) else ((), (), ())
+            ids, offsets, done = batch["doc_id"].to_numpy()[np.array(owners, np.int64)], np.array(offsets, np.int64), 0
+            for texts in steps(parts, STEP):
+                frames, anchors = cut_frames(ids[done:done + len(texts)], offsets[done:done + len(texts)], texts)
                 done += len(texts)
                 frames, kept, settled = settle_copies(frames)
                 bucket = (anchors[kept] % np.uint64(buckets)).astype(np.int64)
