@@ -13,16 +13,37 @@ from tickbars.llm import decontamination, language, mixing, near_copies, repeats
 from tickbars.llm.tables import read_texts, staged
 
 
+#: Names each row while stages run, as ids may be null or repeat. Follows the order of ids, null last.
+ROW = "row_key"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``ROW``. The numbers hold only once the result has been written."""
+    # The second column parts rows without an id, or with the same one, over several tasks.
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    return (placed.sort(F.col("doc_id").asc_nulls_last(), "_place").drop("_place")
+            .withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``: as an earlier stage wrote it, or else written here."""
+    return docs if ROW in docs.columns else staged(_numbered(docs), "numbered-rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """What an operator is to judge: each row's text under the row's own number."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``rejected``; a null id matches null."""
-    rejected = rejected.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]), "left_anti")
+    """Rows of ``docs`` that ``rejected`` doesn't name as its ``doc_id``."""
+    return docs.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: texts that are null or have no letter."""
-    judged = language.identify_languages(docs)
-    return _without(docs, judged.where(F.col("lang_pred") == language.UNKNOWN))
+    """Add ``lang_pred``, each text's language, and drop documents in no language: texts that are null or have no letter."""
+    judged = language.with_languages(_numbered(docs))
+    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns, "lang_pred", ROW)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +51,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Near copies have four fifths of their runs of five words in common.
     """
-    groups = near_copies.near_copy_groups(docs, shingle=5, percent=80)
+    docs = _with_rows(docs)
+    groups = near_copies.near_copy_groups(_by_row(docs), shingle=5, percent=80)
     return _without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
 
 
@@ -39,7 +61,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character of which a cut took some bytes is dropped whole.
     """
-    cut = repeats.without_repeats(docs)
+    docs = _with_rows(docs)
+    cut = repeats.without_repeats(docs.withColumnsRenamed({"doc_id": "_given", ROW: "doc_id"}))
+    cut = cut.withColumnsRenamed({"doc_id": ROW, "_given": "doc_id"})
     text = F.when(F.col("n_spans") > 0, F.try_validate_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
     text = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     kept = cut.withColumn("text", text).where((F.col("n_spans") == 0) | (F.length(F.trim("text")) > 0))
@@ -50,13 +74,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark items make up a twentieth or more."""
-    found = decontamination.find_contamination(docs, read_texts(spark, sf_dir, "benchmark"))
+    docs = _with_rows(docs)
+    found = decontamination.find_contamination(_by_row(docs), read_texts(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("contaminated"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in the mix, with ``mix_copies``: how often each is to be read in training."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs.drop(ROW))
 
 
 STAGES = [

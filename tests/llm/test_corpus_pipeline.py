@@ -1,8 +1,11 @@
-"""Pipeline stages on small tables made up for the tests."""
+"""Pipeline stages on small tables made up for the tests, with null and repeated ids."""
 
 import random
 
+import pytest
+
 import corpus_pipeline
+from tickbars.llm.tables import staged
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -27,3 +30,22 @@ def test_near_copies_have_four_fifths_of_their_runs_of_five_words_in_common(spar
         other[place] = "changed"
     docs = table(spark, [(1, " ".join(text)), (2, " ".join(other)), (3, " ".join(words(2)))])
     assert [i for i, _ in kept(corpus_pipeline.keep_one_of_near_copies(spark, docs, ""))] == [1, 3]
+
+
+@pytest.mark.parametrize("lang", ["en"])
+def test_only_texts_without_a_letter_have_no_language(spark, lang):
+    rows = [(i, f"some words {i}") for i in range(9)] + [(None, "more words"), (None, "12 !?"), (None, None), (3, "..."), (3, "third")]
+    got = corpus_pipeline.keep_known_languages(spark, table(spark, rows, lang), "")
+    assert kept(got) == sorted((i or 0, t) for i, t in rows if t and any(c.isalpha() for c in t))
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark, scratch):
+    a, b, c, d, item = (" ".join(words(s)) for s in range(10, 15))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = table(spark, [(None, a), (None, a), (None, b), (7, c), (7, c), (7, d), (None, item), (None, "12"), (9, a)])
+    docs = staged(corpus_pipeline.keep_known_languages(spark, docs, scratch), "test-rows")
+    docs = staged(corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch), "test-rows")
+    assert kept(docs) == sorted([(9, a), (0, b), (7, c), (7, d), (0, item)])
+    assert kept(corpus_pipeline.drop_benchmark_text(spark, docs, scratch)) == sorted([(9, a), (0, b), (7, c), (7, d)])
+    passages = table(spark, [(None, f"{a} {b}"), (None, c), (4, b), (4, f"{d} {c}")])
+    assert kept(corpus_pipeline.cut_repeated_passages(spark, passages, scratch)) == sorted([(0, f"{a} "), (4, b), (4, f"{d} {c}")])
