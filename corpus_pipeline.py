@@ -41,9 +41,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``lang_pred``, each text's language, and drop documents in no language: texts that are null or have no letter."""
+    """Add ``lang_pred``, each text's language, and drop texts that are null or have no letter.
+
+    Where no text has a language to learn from, ``lang_pred`` is ``und`` for all.
+    """
     judged = language.with_languages(_numbered(docs))
-    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns, "lang_pred", ROW)
+    return judged.where("has_letter").select(*docs.columns, "lang_pred", ROW)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_near_copies_have_four_fifths_of_their_runs_of_five_words_in_common(spar
     assert [i for i, _ in kept(corpus_pipeline.keep_one_of_near_copies(spark, docs, ""))] == [1, 3]
 
 
-@pytest.mark.parametrize("lang", ["en"])
+@pytest.mark.parametrize("lang", ["en", None])
 def test_only_texts_without_a_letter_have_no_language(spark, lang):
     rows = [(i, f"some words {i}") for i in range(9)] + [(None, "more words"), (None, "12 !?"), (None, None), (3, "..."), (3, "third")]
     got = corpus_pipeline.keep_known_languages(spark, table(spark, rows, lang), "")
