@@ -156,6 +156,14 @@ def test_benchmark_phrases_and_scattered_words(spark):
     assert got[5].near_items == ["10"]
 
 
+def test_scattered_words_of_neighbouring_documents_are_not_near(spark):
+    rows = [(1, "beta alpha"), (2, "delta gamma"), (3, ""), (4, "delta beta gamma alpha"), (5, "alpha")]
+    items = spark.createDataFrame([(10, "alpha beta gamma delta")], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {i: r.near_items for i, r in by_id(decontamination.find_contamination(docs, items)).items()} == {
+        1: [], 2: [], 3: [], 4: ["10"], 5: []}
+
+
 def test_archives_give_back_every_page(spark, scratch):
     rows = [(i, f"http://a/{i}", "<p>é</p>" * i if i % 3 else "same") for i in range(60)] + [(70, None, None), (71, "u", "")]
     marked = warc.mark_revisits(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2))

@@ -63,7 +63,9 @@ def build_index(docs: DataFrame) -> DataFrame:
 class Segment:
     """The postings of one segment of the index."""
 
-    def __init__(self, terms: bytes, counts: bytes, postings: bytes):
+    def __init__(self, sizes: list[int], terms: bytes, counts: bytes, postings: bytes):
+        #: Where each document ends; the next one starts behind that position.
+        self.borders = np.cumsum(np.array(sizes, np.int64) + 1) - 1
         self.term = {t: i for i, t in enumerate(terms.split(b" "))} if terms else {}
         self.counts = np.frombuffer(counts, np.int32)
         self.ends = np.cumsum(self.counts, dtype=np.int64)
@@ -83,16 +85,18 @@ class Segment:
         return found
 
     def near(self, terms: np.ndarray, within: int) -> np.ndarray:
-        """Places of the rarest term that have all others at most ``within`` positions away."""
+        """Places of the rarest term that have all others in the same document, at most ``within`` positions away."""
         terms = terms[np.argsort(self.counts[terms], kind="stable")]
         found = self.of(terms[0])
+        doc = np.searchsorted(self.borders, found)
+        low = np.maximum(found - within, np.append(-1, self.borders)[doc])
+        high = np.minimum(found + within, self.borders[doc])
         for term in terms[1:]:
             if not len(found):
                 break
             own = self.of(term)
-            after = np.searchsorted(own, found)
-            gap = np.minimum(np.abs(own[np.minimum(after, len(own) - 1)] - found), np.abs(own[after - 1] - found))
-            found = found[gap <= within]
+            there = np.searchsorted(own, low) < np.searchsorted(own, high, "right")
+            found, low, high = found[there], low[there], high[there]
         return found
 
 
@@ -146,7 +150,7 @@ def search_index(index: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 hits = [old + search_segment(Segment(*parts), shared.value, window) for old, *parts in zip(
-                    *(batch[c].to_pylist() for c in ("hits", "terms", "counts", "postings")))]
+                    *(batch[c].to_pylist() for c in ("hits", "sizes", "terms", "counts", "postings")))]
                 at = batch.schema.get_field_index("hits")
                 yield batch.set_column(at, batch.schema.field(at), pa.array(hits, batch.schema.field(at).type))
 
