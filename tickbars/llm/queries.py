@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.llm import (decontamination, host_quality, language, licenses, mixing, near_copies, repeats, token_counts,
-                          toxicity, warc)
+from tickbars.llm import (decontamination, fill_middle, host_quality, language, licenses, mixing, near_copies, repeats,
+                          token_counts, toxicity, warc)
 from tickbars.llm.tables import read_texts
 
 
@@ -60,3 +60,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.scan_licenses(read_texts(spark, folder))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged for learning to fill in a middle, and restored."""
+    return fill_middle.rearrangement_report(read_texts(spark, folder))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +20,11 @@ LOWER = bytes.maketrans(bytes(range(65, 91)), _LETTERS)
 #: Lower-cases A-Z, keeps a-z, digits and all bytes of non-ASCII characters, makes the rest spaces.
 WORDS = bytes(b + 32 if 65 <= b < 91 else b if b >= 128 or 97 <= b < 123 or 48 <= b < 58 else 32 for b in range(256))
 
+#: A run of bytes without ASCII white space.
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Words held as Python objects at a time.
+WORDS_AT_ONCE = 500_000
+
 
 def steps(texts: Iterable[bytes | None], most: int = STEP_BYTES) -> Iterator[list[bytes]]:
     """Cut a batch into lists of whole texts of about ``most`` bytes; null becomes empty."""
@@ -41,3 +50,18 @@ def held_out(doc_id: Column) -> Column:
 def sampled(doc_id: Column, share: float) -> Column:
     """Whether a document is in a sample of about ``share`` of all; the same documents on every run."""
     return F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
+
+
+def word_codes(texts: Iterable[bytes], pattern: re.Pattern[bytes] = WORD) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of some texts, with one more code after each text, and where those lie.
+
+    ``pattern`` matches words, and never nothing. However long a text is, few of its words are held as objects at a time.
+    """
+    def words(text: bytes) -> Iterable[bytes]:
+        return pattern.findall(text) if len(text) < STEP_BYTES else (word[0] for word in pattern.finditer(text))
+
+    found = chain.from_iterable(chain(words(text), [b""]) for text in texts)
+    end = pd.util.hash_array(np.array([b""], object))
+    codes = np.concatenate([end[:0], *(pd.util.hash_array(np.array(some, object), categorize=False)
+                                       for some in batched(found, WORDS_AT_ONCE))])
+    return codes, np.flatnonzero(codes == end)
