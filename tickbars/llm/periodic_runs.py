@@ -19,12 +19,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.texts import WORD, WORDS_AT_ONCE, steps, word_codes
+from tickbars.llm.texts import steps, word_codes, words
 
 #: A run has at least so many periods, and so many words.
 PERIODS, WORDS_IN_RUN = 4, 6
 #: Periods below this are found by comparing at each lag. A power of two.
 FIRST_SCALE = 8
+#: Bytes of text searched at a time; each takes some 20 bytes of arrays.
+STEP = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,8 +124,8 @@ def repeated_words(runs: np.ndarray, count: int) -> np.ndarray:
 
 def _collapsed(text: bytes, dropped: np.ndarray) -> bytes:
     """The words of a text that aren't dropped, one space apart."""
-    words = compress((w[0] for w in WORD.finditer(text)), ~dropped)
-    return b" ".join(b" ".join(some) for some in batched(words, WORDS_AT_ONCE))
+    kept = compress(words(text), (~dropped).tolist()) if dropped.any() else words(text)
+    return b" ".join(b" ".join(some) for some in batched(kept, 4096))
 
 
 def _search(texts: list[bytes]) -> Iterator[tuple[int, list[dict], bytes]]:
@@ -151,7 +153,7 @@ def find_periodic_runs(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed binary")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row for texts in steps(batch) for row in _search(texts)]
+            rows = [row for texts in steps(batch, STEP) for row in _search(texts)]
             yield pd.DataFrame(rows, columns=["n_words", "runs", "collapsed"])
 
     return docs.select("doc_id", search(F.col("text").cast("binary")).alias("_s")).select("doc_id", "_s.*")

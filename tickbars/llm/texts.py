@@ -52,15 +52,17 @@ def sampled(doc_id: Column, share: float) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
 
 
+def words(text: bytes, pattern: re.Pattern[bytes] = WORD) -> Iterable[bytes]:
+    """What ``pattern`` finds in a text; one at a time if the text is long."""
+    return pattern.findall(text) if len(text) < STEP_BYTES else (word[0] for word in pattern.finditer(text))
+
+
 def word_codes(texts: Iterable[bytes], pattern: re.Pattern[bytes] = WORD) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of some texts, with one more code after each text, and where those lie.
 
     ``pattern`` matches words, and never nothing. However long a text is, few of its words are held as objects at a time.
     """
-    def words(text: bytes) -> Iterable[bytes]:
-        return pattern.findall(text) if len(text) < STEP_BYTES else (word[0] for word in pattern.finditer(text))
-
-    found = chain.from_iterable(chain(words(text), [b""]) for text in texts)
+    found = chain.from_iterable(chain(words(text, pattern), [b""]) for text in texts)
     end = pd.util.hash_array(np.array([b""], object))
     codes = np.concatenate([end[:0], *(pd.util.hash_array(np.array(some, object), categorize=False)
                                        for some in batched(found, WORDS_AT_ONCE))])
