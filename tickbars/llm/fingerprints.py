@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.texts import STEP_BYTES, word_codes
+from tickbars.llm.texts import word_codes
 
 #: Cells of a fingerprint, in three equal parts.
 CELLS = 24
@@ -29,6 +29,9 @@ GROWTH = 4
 #: A paragraph ends with its line, or earlier after one in so many words, so that long ones have parts too.
 WORDS_IN_PART = 3
 
+#: Bytes of text compared at a time; each takes some 30 bytes of arrays.
+STEP = 1_000_000
+
 _WORD_OR_LINE_END = re.compile(rb"[^\x20\x09-\x0D]+|\n")
 _LINE_END = pd.util.hash_array(np.array([b"\n"], object))
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
@@ -110,58 +113,83 @@ def peel(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return *(np.concatenate(x) for x in zip(*found)), ~cells.any((1, 2))
 
 
-def differences(old: list[bytes], new: list[bytes]) -> tuple[pd.DataFrame, list[np.ndarray]]:
-    """How much of each pair of versions differs, as ``compared`` gives it, and both versions' tables."""
-    sides = [paragraph_digests(texts) for texts in (old, new)]
-    size, waiting = CELLS, np.arange(len(old))
-    parts = [[np.empty(0, np.uint64)] * len(old) for _ in sides]
-    first = None
+def differences(old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.ndarray],
+                texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Paragraphs that only one of two versions has: which text, the digest, and whether it is the old version's.
+
+    ``old`` and ``new`` are ``paragraph_digests`` of the same number of texts.
+    """
+    found, waiting, size = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))], np.arange(texts), CELLS
     while len(waiting):
-        place = np.full(len(old), -1)
+        place = np.full(texts, -1)
         place[waiting] = np.arange(len(waiting))
-        tables = [sketch(digests[place[text] >= 0], place[text][place[text] >= 0], len(waiting), size) for digests, text in sides]
-        first = first or tables
+        tables = [sketch(digests[place[text] >= 0], place[text][place[text] >= 0], len(waiting), size) for digests, text in (old, new)]
         text, digests, own, done = peel(tables[0] - tables[1])
-        for side, mine in zip(parts, (own, ~own)):
-            order = np.argsort(text[mine], kind="stable")
-            by_text = np.split(digests[mine][order], np.searchsorted(text[mine][order], np.arange(1, len(waiting))))
-            for k in np.flatnonzero(done):
-                side[waiting[k]] = by_text[k]
+        whole = done[text]
+        found.append((waiting[text[whole]], digests[whole], own[whole]))
         waiting, size = waiting[~done], size * GROWTH
-    total = sum(np.bincount(text, minlength=len(old)) for _, text in sides)
-    differ = np.array([len(a) + len(b) for a, b in zip(*parts)])
-    return pd.DataFrame({"likeness": 1 - differ / np.maximum(total, 1),
-                         "removed": [p.view(np.int64) for p in parts[0]], "added": [p.view(np.int64) for p in parts[1]]}), first
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _written(texts: list[bytes], cells: np.ndarray) -> list[str]:
+def _written(texts: list[bytes], digests: np.ndarray, text: np.ndarray) -> list[str]:
     """Fingerprints as text: a digest of the whole text, then the cells."""
-    return [b64encode(blake2b(t, digest_size=8).digest() + c.tobytes()).decode() for t, c in zip(texts, cells)]
+    return [b64encode(blake2b(t, digest_size=8).digest() + c.tobytes()).decode()
+            for t, c in zip(texts, sketch(digests, text, len(texts)))]
+
+
+def _in_steps(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[list[list[list[bytes]]]]:
+    """For each batch its texts, version by version, in steps that few arrays are needed for."""
+    for batch in batches:
+        versions = [[t or b"" for t in texts] for texts in batch]
+        ends = np.cumsum([sum(map(len, row)) for row in zip(*versions)]) // STEP
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(ends)]
+        yield [[v[a:b] for v in versions] for a, b in zip(cuts, cuts[1:])]
+
+
+def _compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    for batch in _in_steps(batches):
+        prints, others = [], []
+        for versions in batch:
+            sides = [paragraph_digests(texts) for texts in versions]
+            written = [_written(texts, *side) for texts, side in zip(versions, sides)]
+            size = [np.bincount(text, minlength=len(versions[0])) for _, text in sides]
+            likeness = [1 - np.bincount(differences(sides[0], other, len(size[0]))[0], minlength=len(size[0])) / np.maximum(size[0] + n, 1)
+                        for other, n in zip(sides[1:], size[1:])]
+            prints += written[0]
+            others += [[{"fingerprint": f, "likeness": x} for f, x in zip(*row)]
+                       for row in zip(zip(*written[1:]), np.transpose(likeness).tolist())]
+        yield pd.DataFrame({"fingerprint": prints, "others": others})
+
+
+def _list_differences(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for batch in _in_steps(batches):
+        rows = []
+        for old, new in batch:
+            text, digests, own = differences(paragraph_digests(old), paragraph_digests(new), len(old))
+            for mine in (own, ~own):
+                order = np.argsort(text[mine], kind="stable")
+                cuts = np.searchsorted(text[mine][order], np.arange(1, len(old)))
+                rows.append(np.split(digests[mine][order].view(np.int64), cuts))
+        yield pd.DataFrame({"removed": [d for part in rows[::2] for d in part], "added": [d for part in rows[1::2] for d in part]})
 
 
-def _compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    for old, new in batches:
-        pairs = pd.DataFrame({"old": [t or b"" for t in old], "new": [t or b"" for t in new]})
-        size = pairs["old"].str.len() + pairs["new"].str.len()
-        rows = []
-        for _, own in pairs.groupby(size.cumsum() // STEP_BYTES):
-            found, tables = differences(own["old"].to_list(), own["new"].to_list())
-            for name, side, table in zip(("fingerprint", "new_fingerprint"), own, tables):
-                found[name] = _written(own[side], table)
-            rows.append(found)
-        yield pd.concat(rows, ignore_index=True)[["fingerprint", "new_fingerprint", "likeness", "removed", "added"]]
+def _bytes(versions: tuple[Column | str, ...]) -> list[Column]:
+    return [(F.col(v) if isinstance(v, str) else v).cast("binary") for v in versions]
 
 
-def compared(old: Column | str, new: Column | str) -> Column:
-    """Two versions of a text compared by fingerprint: ``fingerprint, new_fingerprint, likeness, removed, added``.
+def compared(text: Column | str, *others: Column | str) -> Column:
+    """A text's ``fingerprint``, and for each of its ``others`` theirs with the ``likeness`` to the text.
 
-    ``removed`` and ``added`` are the digests of paragraphs that only the old or only
-    the new version has. ``likeness`` is the share of both versions' paragraphs that
-    the other has too: 1 if there is no difference, 0 if nothing is in common. Equal
-    texts have equal fingerprints, and others different ones. Null counts as empty.
+    The likeness is the share of both versions' paragraphs that the other has too: 1 if
+    there is no difference, 0 if nothing is in common. Equal texts have equal
+    fingerprints, and others different ones. Null counts as empty.
     """
-    result = "fingerprint string, new_fingerprint string, likeness double, removed array<long>, added array<long>"
-    return F.pandas_udf(_compare, result)(*(F.col(c).cast("binary") if isinstance(c, str) else c.cast("binary") for c in (old, new)))
+    return F.pandas_udf(_compare, "fingerprint string, others array<struct<fingerprint: string, likeness: double>>")(*_bytes((text, *others)))
+
+
+def differing_paragraphs(old: Column | str, new: Column | str) -> Column:
+    """Digests of the paragraphs that only the old version of a text has (``removed``), or only the new one (``added``)."""
+    return F.pandas_udf(_list_differences, "removed array<long>, added array<long>")(*_bytes((old, new)))
 
 
 def version_report(versions: DataFrame) -> DataFrame:
@@ -170,8 +198,9 @@ def version_report(versions: DataFrame) -> DataFrame:
     ``near_next`` is the likeness to ``next_text``, another document. One row per
     input row; a null id stays null.
     """
-    return (versions.select("doc_id", "text", "edited", compared("text", "edited").alias("own"), compared("text", "next_text").alias("other"))
-            .select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
-                    F.sha2(F.coalesce(F.col("edited"), F.lit("")).cast("binary"), 256).alias("edited_sha256"),
-                    "own.fingerprint", F.col("own.new_fingerprint").alias("edited_fingerprint"),
-                    F.col("own.likeness").alias("near_edited"), F.col("other.likeness").alias("near_next")))
+    edited, other = F.col("c.others")[0], F.col("c.others")[1]
+    return (versions.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                            F.sha2(F.coalesce(F.col("edited"), F.lit("")).cast("binary"), 256).alias("edited_sha256"),
+                            compared("text", "edited", "next_text").alias("c"))
+            .select("doc_id", "n_chars", "edited_sha256", "c.fingerprint", edited["fingerprint"].alias("edited_fingerprint"),
+                    edited["likeness"].alias("near_edited"), other["likeness"].alias("near_next")))
