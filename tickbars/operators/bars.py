@@ -146,16 +146,17 @@ def to_storage(bars: DataFrame, keep=()) -> DataFrame:
     return out.withColumn("fits", fits)
 
 
-def check_bars(candidates: DataFrame, keep=()) -> DataFrame:
+def check_bars(candidates: DataFrame, keep=(), unique: bool = False) -> DataFrame:
     """Give each candidate bar the first storage rule it breaks, or null.
 
     Reasons: out_of_range (a value does not fit), null_value (null symbol or
     timestamp), symbol_too_long (over 50 characters), duplicate_key (another
     candidate has the same timestamp and symbol; every such row is refused).
     ``keep`` columns (a poll number) are carried in front; candidates that
-    differ in them are not duplicates.
+    differ in them are not duplicates. Bars of one aggregate have ``unique`` keys,
+    which saves looking for duplicates.
     """
-    dup = F.count(F.lit(1)).over(Window.partitionBy(*keep, *BAR_KEY)) > 1
+    dup = F.lit(False) if unique else F.count(F.lit(1)).over(Window.partitionBy(*keep, *BAR_KEY)) > 1
     reason = (
         F.when(~F.col("fits"), F.lit("out_of_range"))
         .when(F.col("symbol").isNull() | F.col("timestamp").isNull(), F.lit("null_value"))

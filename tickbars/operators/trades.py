@@ -31,10 +31,11 @@ def consume_messages(messages: DataFrame) -> DataFrame:
     return each_once(messages)
 
 
-def _decoded(messages: DataFrame, keep, value: str = "value") -> DataFrame:
+def _decoded(messages: DataFrame, keep, value: str = "value", as_written: bool = False) -> DataFrame:
     """``keep`` columns plus _obj (UTF-8 JSON object?) and the text of members
     s, p, t and v. Parsing happens once per message: each step is its own
-    projection, so the parsed VARIANT is computed once and then only read."""
+    projection, so the parsed VARIANT is computed once and then only read.
+    ``as_written`` keeps numbers in the form they were written, not only their value."""
     keep = list(keep)
     text = messages.select(*keep, F.col(value).cast("string").alias("_text"))
     parsed = text.select(
@@ -45,11 +46,13 @@ def _decoded(messages: DataFrame, keep, value: str = "value") -> DataFrame:
     pieces = parsed.select(
         *keep, jsontext.is_object(F.col("_text"), F.col("_json")).alias("_obj"),
         *[F.variant_get("_json", f"$.{n}", "string").alias(f"_vs_{n}") for n in fields],
-        *[jsontext.raw_number(F.col("_text"), n).alias(f"_raw_{n}") for n in fields])
-    return pieces.select(
-        *keep, "_obj",
-        *[F.when(F.col("_obj"), jsontext.written_form(F.col(f"_raw_{n}"), F.col(f"_vs_{n}"))).alias(f"_{n}")
-          for n in fields])
+        *[jsontext.raw_number(F.col("_text"), n).alias(f"_raw_{n}") for n in fields if as_written])
+
+    def member(name: str) -> Column:
+        parsed = F.col(f"_vs_{name}")
+        return jsontext.written_form(F.col(f"_raw_{name}"), parsed) if as_written else parsed
+
+    return pieces.select(*keep, "_obj", *[F.when(F.col("_obj"), member(n)).alias(f"_{n}") for n in fields])
 
 
 def _typed(decoded: DataFrame, keep) -> DataFrame:
@@ -79,7 +82,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     object; otherwise s, p, t and v hold their members as text (numbers in the
     form they were written), null when missing or JSON null.
     """
-    decoded = _decoded(messages, MESSAGE_KEY)
+    decoded = _decoded(messages, MESSAGE_KEY, as_written=True)
     return decoded.select(*MESSAGE_KEY, *[F.col(f"_{n}").alias(n) for n in ("s", "p", "t", "v")],
                           (~F.col("_obj")).alias("malformed"))
 

@@ -123,8 +123,10 @@ def bars_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate bars with the first storage rule each one breaks."""
-    return bar_ops.check_bars(bars_as_stored(spark, data_dir))
+    """Candidate bars with the first storage rule each one breaks; refused ones are also written to a table of their own."""
+    checked = stage(bar_ops.check_bars(bars_as_stored(spark, data_dir)), "checked-bars")
+    stage(checked.where(F.col("reason").isNotNull()), "refused-bars")
+    return checked
 
 
 # ----------------------------------------------------------------- trade topic
@@ -272,13 +274,14 @@ def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_latest(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n newest stored bars over all symbols."""
-    return reads.latest_bars(stored_bars(spark, data_dir), n)
+    return reads.latest_bars(bar_table.newest_bars(spark, table_path(data_dir, "bars_1min"), n), n)
 
 
 def bars_latest_for_symbol(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL,
                            n: int = 5) -> DataFrame:
     """The n newest stored bars of one symbol."""
-    return reads.latest_bars_for_symbol(stored_bars(spark, data_dir), symbol, n)
+    newest = bar_table.newest_bars(spark, table_path(data_dir, "bars_1min"), n, symbol)
+    return reads.latest_bars_for_symbol(newest, symbol, n)
 
 
 def bars_for_symbol(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
@@ -346,7 +349,7 @@ def ticks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     Bars that the storage rules refuse are written apart, with the reason.
     """
     bars = stage(ohlcv_bars(spark, data_dir), "backfill-bars")
-    stage(bar_ops.check_bars(bar_ops.to_storage(bars)).where(F.col("reason").isNotNull()), "backfill-refused")
+    stage(bar_ops.check_bars(bar_ops.to_storage(bars), unique=True).where(F.col("reason").isNotNull()), "backfill-refused")
     return upsert_and_read(spark, data_dir, bar_ops.storable(bars), "backfill")
 
 

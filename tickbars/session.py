@@ -76,6 +76,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
+def file_names(spark: SparkSession, path: str, ending: str = "") -> list[str]:
+    """Names of the files and folders in ``path`` that end in ``ending``; none if there is no such folder."""
+    fs, jpath = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(n for n in names if n.endswith(ending))
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath).close()
+
+
+def set_time(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set a file's modification time."""
+    fs, jpath = _fs(spark, path)
+    fs.setTimes(jpath, milliseconds, -1)
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging output)."""
     fs, jpath = _fs(spark, path)

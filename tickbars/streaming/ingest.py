@@ -13,6 +13,7 @@ micro-batch is written in (frame_id, pos) order per symbol).
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,12 @@ class IngestJob:
         for q in (self.messages, self.rejects):
             q.stop()
 
+    def stop_after(self, batches: int) -> None:
+        """Stop once so many micro-batches of messages are done, wherever both queries then are."""
+        while self.messages.isActive and (self.messages.lastProgress or {"batchId": -1})["batchId"] + 1 < batches:
+            time.sleep(0.05)
+        self.stop()
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
