@@ -133,10 +133,29 @@ def test_linked_sets_share_a_signature(documents, percent):
             other = np.sort(np.append(a, pick.integers(0, 1 << 63, extra, np.uint64)))
             if 100 * size < percent * len(other):
                 continue
-            (w1, l1), (w2, l2) = near_copies.signatures(np.append(a, other), np.array([size, len(other)]), documents, percent)
+            (w1, l1), (w2, l2) = near_copies.signatures(np.append(a, other), np.array([size, len(other)]),
+                                                        lambda band: near_copies.segments(band, documents, percent), percent)
             assert set(w1) & (set(w2) | set(l2)) or set(l1) & set(w2)
 
 
+def test_chance_does_not_tie_candidates_together(spark, monkeypatch):
+    pick = random.Random(8)
+    texts = [[f"{pick.getrandbits(24):x}" for _ in range(pick.randint(60, 400))] for _ in range(300)]
+    copies = [[w if pick.random() > 0.01 else "other" for w in t] for t in texts]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + copies)]
+    largest = []
+
+    def clusters(sets):
+        found = real(sets)
+        largest.append(max(r["count"] for r in found.groupBy("component").count().collect()))
+        return found
+
+    real = near_copies.candidate_clusters
+    monkeypatch.setattr(near_copies, "candidate_clusters", clusters)
+    near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert largest[0] <= 8  # real groups have two
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -18,12 +18,12 @@ once, and large clusters are compared block by block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.links import connected_components
@@ -36,6 +36,8 @@ SHINGLE = 3
 PERCENT = 90
 #: One in so many shingles of a set, at least, leads both it and its near copy.
 LEADING = 10
+#: Segments for each difference that two linked sets may have, where only the rarest signatures are kept.
+SPREAD = 4
 #: Documents of a cluster that are compared with each other or another block at a time.
 BLOCK = 500
 #: Shingles of one call that compares clusters.
@@ -89,22 +91,26 @@ def band_edges(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
+def differences(band: int, percent: int) -> int:
+    """In how many shingles two linked sets differ at most, the smaller of which is in the band."""
+    smaller = band_edge(band + 1, percent) - 1
+    return (smaller + smaller * 100 // percent) * (100 - percent) // (100 + percent)
+
+
 @cache
 def segments(band: int, documents: int, percent: int = PERCENT) -> tuple[int, int]:
     """How many segments agree as a whole, and how many may lack one shingle, for linked sets of a band.
 
-    The smaller of the two sets is in the band. They differ in at most
-    ``differences`` shingles, so some segment agrees if the former count once, the
-    latter twice, and together they exceed that. Chosen is the cheapest split: a
-    set writes one row for each signature, and meets others that merely lack the
-    same segment. More than one such chance meeting for each set would tie all
-    sets into one cluster, so that is avoided at any price.
+    The smaller of the two sets is in the band. Some segment agrees if the former
+    count once, the latter twice, and together they exceed the ``differences``.
+    Chosen is the cheapest split: a set writes one row for each signature, and meets
+    others that merely lack the same segment. More than one such chance meeting for
+    each set would tie all sets into one cluster, so that is avoided at any price.
     """
-    smaller = band_edge(band + 1, percent) - 1
-    differences = (smaller + smaller * 100 // percent) * (100 - percent) // (100 + percent)
+    most = differences(band, percent)
 
     def exact(loose: int) -> int:
-        return max(differences + 1 - 2 * loose, 0)
+        return max(most + 1 - 2 * loose, 0)
 
     def cost(loose: int) -> float:
         count = exact(loose) + loose
@@ -112,14 +118,16 @@ def segments(band: int, documents: int, percent: int = PERCENT) -> tuple[int, in
         meetings = documents / 40 * count * np.exp(-2 * size)
         return count + loose * size + meetings * (1 if meetings <= 1 else 1000)
 
-    loose = min(range(differences // 2 + 2), key=cost)
+    loose = min(range(most // 2 + 2), key=cost)
     return exact(loose), loose
 
 
-def signatures(hashes: np.ndarray, sizes: np.ndarray, documents: int,
+def signatures(hashes: np.ndarray, sizes: np.ndarray, split: Callable[[int], tuple[int, int]],
                percent: int = PERCENT) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each set its signatures: of whole segments, and of segments less one shingle.
 
+    ``split`` gives the ``segments`` of a band. A signature is odd if its band is.
+
     A segment's signature is a sum over its shingles, so leaving one out is a subtraction.
     """
     edges = band_edges(percent)
@@ -128,16 +136,16 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, documents: int,
         whole, less = [], []
         band = int(np.searchsorted(edges, size, "right"))
         for b in {band, max(band - 1, 0)} if size else ():
-            exact, loose = segments(b, documents, percent)
+            exact, loose = split(b)
             segment = (_mixed(own, 1) % np.uint64(exact + loose)).astype(np.int64)
             part = _mixed(own, 2)
             total = np.zeros(exact + loose, np.uint64)
             np.add.at(total, segment, part)
             name = np.arange(exact + loose, dtype=np.uint64) + np.uint64(b << 32)
-            whole.append(_mixed(_mixed(total) + name))
+            whole.append(_mixed(_mixed(total) + name) & ~np.uint64(1) | np.uint64(b % 2))
             if loose:
                 inside = segment < loose
-                less.append(_mixed(_mixed(total[segment[inside]] - part[inside]) + name[segment[inside]]))
+                less.append(_mixed(_mixed(total[segment[inside]] - part[inside]) + name[segment[inside]]) & ~np.uint64(1) | np.uint64(b % 2))
         found.append((np.concatenate([*whole, np.empty(0, np.uint64)]), np.concatenate([*less, np.empty(0, np.uint64)])))
     return found
 
@@ -224,28 +232,74 @@ def with_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
     # A near copy may be smaller and then has fewer leading shingles.
     least = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / LEADING)
     return (rows.join(shared, "shingle").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= least).select("doc_id").distinct())
+            .where(F.col("n") >= least).select("doc_id", "n_shingles").distinct())
 
 
-def candidate_clusters(sets: DataFrame) -> DataFrame:
-    """``id, component``: sets joined by signatures. Each signature ties its sets to the smallest one."""
-    rows = sets.select("doc_id", F.explode("whole").alias("signature"), F.lit(True).alias("whole")).unionAll(
+def _size_band(n_shingles: str, percent: int) -> Column:
+    """The band of set sizes, as in ``band_edge``. Small numbers: even the largest texts give some 150 bands."""
+    return F.size(F.filter(F.lit(band_edges(percent).tolist()), lambda edge: edge <= F.col(n_shingles))).cast("long")
+
+
+def all_signatures(sets: DataFrame) -> DataFrame:
+    """``doc_id, signature, whole``: every signature of every set."""
+    return sets.select("doc_id", F.explode("whole").alias("signature"), F.lit(True).alias("whole")).unionAll(
         sets.select("doc_id", F.explode("less").alias("signature"), F.lit(False).alias("whole")))
+
+
+def rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, signature, whole``: of each set the signatures that the fewest sets have.
+
+    Linked sets agree in all but so many segments as they have differences. If each
+    keeps one more than that, the rarest first, both keep the rarest on which they
+    agree. Passages that many texts contain make common signatures, which go unless a
+    text consists of little else; they would tie unlike texts together.
+    """
+    rows = sets.select("doc_id", _size_band("n_shingles", percent).alias("band"), F.explode("whole").alias("signature"))
+    shared = rows.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    own = Window.partitionBy("doc_id", "band")
+    most = F.lit([differences(band, percent) for band in range(len(band_edges(percent)) + 1)])
+    of_band = F.col("band") - F.pmod(F.col("band") - F.col("signature"), F.lit(2))
+    ranked = (rows.join(shared, "signature").withColumn("band", of_band)
+              .withColumn("alone", SPREAD * (most[F.col("band").cast("int")] + 1) - F.count("*").over(own))
+              .withColumn("place", F.row_number().over(own.orderBy("n", "signature"))))
+    return ranked.where(F.col("alone") + F.col("place") <= most[F.col("band").cast("int")] + 1).select("doc_id", "signature", F.lit(True).alias("whole"))
+
+
+def candidate_clusters(rows: DataFrame) -> DataFrame:
+    """``id, component``: sets joined by signatures. Each signature ties its sets to the smallest one."""
     first = (rows.groupBy("signature").agg(F.count("*").alias("n"), F.min(F.when(F.col("whole"), F.col("doc_id"))).alias("first"))
              .where((F.col("n") > 1) & F.col("first").isNotNull()).select("signature", "first"))
     return connected_components(rows.join(first, "signature").select(F.col("first").alias("a"), F.col("doc_id").alias("b")), "candidates")
 
 
+def comparisons(clusters: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Which documents meet: ``id, n_shingles, cluster, block, other``, and those with equal last three do.
+
+    A cluster of up to ``BLOCK`` documents meets as a whole. A larger one is dealt into
+    blocks by size, as linked sets lie in one band or in neighbouring ones, and each
+    document meets its own block and all others of these bands.
+    """
+    crowd = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    placed = (clusters.join(crowd, "component").join(sizes, clusters["id"] == sizes["doc_id"])
+              .select("id", "n_shingles", F.col("component").alias("cluster"),
+                      F.when(F.col("n") > BLOCK, _size_band("n_shingles", percent)).otherwise(0).alias("band")))
+    blocks = placed.groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    near = F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)]))
+
+    def block(band: str | Column, number: Column) -> Column:
+        return F.shiftleft(band, 32) + number
+
+    dealt = (placed.join(blocks, ["cluster", "band"])
+             .select("id", "n_shingles", "cluster", block("band", F.pmod(F.xxhash64("id"), "blocks")).alias("mine"), near.alias("band"))
+             .join(blocks, ["cluster", "band"])
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("with", block("band", F.col("with"))))
+    return dealt.select("id", "n_shingles", "cluster", F.least("mine", "with").alias("block"), F.greatest("mine", "with").alias("other"))
+
+
 def compared_links(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``a, b``: enough of the links in candidate clusters to connect all documents that links connect."""
-    crowd = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    mine = F.pmod(F.xxhash64("id"), blocks)
-    # Each document meets its own block and all others, in one call for each pair of blocks.
-    dealt = (clusters.join(crowd, "component").withColumn("mine", mine)
-             .select("id", F.col("component").alias("cluster"), "mine", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("with"))
-             .select("id", "cluster", F.least("mine", "with").alias("block"), F.greatest("mine", "with").alias("other")))
-    work = staged(dealt.join(sizes, dealt["id"] == sizes["doc_id"]).select("id", "cluster", "block", "other", "n_shingles"), "comparisons")
+    work = staged(comparisons(clusters, sizes, percent), "comparisons")
     calls = (work.agg(F.sum("n_shingles")).first()[0] or 0) // CALL_SHINGLES + 1
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     # Clusters grow with the corpus, so they are not to be broadcast at any size.
@@ -269,22 +323,25 @@ def near_copy_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
     def sketched(some: DataFrame, name: str, sign: Callable) -> DataFrame:
         return staged(some.mapInArrow(_sketch(shingle, sign), "doc_id long, n_shingles long, set_key binary, whole array<long>, less array<long>"), name)
 
-    def signed(some: DataFrame, documents: int) -> DataFrame:
-        return sketched(some, "shingles", lambda hashes, sizes: signatures(hashes, sizes, documents, percent))
+    def signed(some: DataFrame, split: Callable[[int], tuple[int, int]]) -> DataFrame:
+        return sketched(some, "shingles", lambda hashes, sizes: signatures(hashes, sizes, split, percent))
 
     def one_of_each(some: DataFrame) -> DataFrame:
         return some.join(firsts.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
 
     few = percent < PERCENT
     sketch = (sketched(rows, "leading-shingles", lambda hashes, sizes: leading_shingles(hashes, sizes, percent)) if few
-              else signed(rows, docs.count()))
+              else signed(rows, partial(segments, documents=docs.count(), percent=percent)))
     known = sketch.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = staged(known.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles")), "distinct-sets")
-    sets = one_of_each(known)
     if few:
-        likely = staged(with_shared_shingles(sets, percent), "likely-copies")
-        sets = one_of_each(signed(rows.join(likely.hint("merge"), "doc_id", "left_semi"), likely.count()))
-    clusters = staged(candidate_clusters(sets), "clusters")
+        likely = staged(with_shared_shingles(one_of_each(known), percent), "likely-copies")
+        rows = staged(rows.join(likely.hint("merge"), "doc_id", "left_semi"), "likely-texts")
+        sets = one_of_each(signed(rows, lambda band: (SPREAD * (differences(band, percent) + 1), 0)))
+        signed_sets = staged(rarest_signatures(sets, percent), "rarest-signatures")
+    else:
+        signed_sets = all_signatures(one_of_each(known))
+    clusters = staged(candidate_clusters(signed_sets), "clusters")
     sizes = firsts.groupBy(F.col("first").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles"))
     groups = staged(connected_components(compared_links(rows, clusters, sizes, shingle, percent), "near-copies"), "groups")
     named = (firsts.join(groups, firsts["first"] == groups["id"], "left")
