@@ -49,3 +49,27 @@ def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark, scratch):
     assert kept(corpus_pipeline.drop_benchmark_text(spark, docs, scratch)) == sorted([(9, a), (0, b), (7, c), (7, d)])
     passages = table(spark, [(None, f"{a} {b}"), (None, c), (4, b), (4, f"{d} {c}")])
     assert kept(corpus_pipeline.cut_repeated_passages(spark, passages, scratch)) == sorted([(0, f"{a} "), (4, b), (4, f"{d} {c}")])
+
+
+OWN = {"score": 1.5, "has_letter": "mine", "lang_pred": "xx", "row": 7, "kept": "k", "n_spans": 9, "_given": "g", "mix_copies": 8,
+       "own": "o", "component_id": 3, "_id": 4, "words.in.name": 5}
+
+
+def test_stages_leave_own_columns_alone(spark, scratch):
+    a, b, item = (" ".join(words(s)) for s in (20, 21, 22))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, a, "en", "s"), (2, a, None, "s"), (3, f"{b} {a[:300]}", None, "s"), (4, item, "en", "s"), (5, "..", "en", "s")]
+    docs = spark.createDataFrame([(*r, *OWN.values()) for r in rows], [*(c.split()[0] for c in DOCS.split(", ")), *OWN])
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        docs = staged(stage(spark, docs, scratch), "test-own-columns")
+        assert docs.columns[:len(columns)] == columns and (docs.columns == columns or name == "mix")
+        assert docs.count() > 0 and all(r[c] == v for r in docs.collect() for c, v in OWN.items())
+    assert docs.columns[len(columns):] == ["mix_copies_"]
+    assert {r.doc_id: (r.text.strip(), r.lang) for r in docs.collect()} == {1: (a, "en"), 3: (b, "en")}
+
+
+def test_all_stages_run_on_an_empty_table(spark, scratch):
+    spark.createDataFrame([], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).collect() == []
