@@ -254,7 +254,9 @@ def rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
     agree. Passages that many texts contain make common signatures, which go unless a
     text consists of little else; they would tie unlike texts together.
     """
-    rows = sets.select("doc_id", _size_band("n_shingles", percent).alias("band"), F.explode("whole").alias("signature"))
+    # In two steps, so that the band is found once for each set.
+    banded = sets.select("doc_id", _size_band("n_shingles", percent).alias("band"), "whole")
+    rows = banded.select("doc_id", "band", F.explode("whole").alias("signature"))
     shared = rows.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     own = Window.partitionBy("doc_id", "band")
     most = F.lit([differences(band, percent) for band in range(len(band_edges(percent)) + 1)])

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text that one vectorised step holds at a time; its arrays take up to 40 times as much.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 2_000_000
 
 _LETTERS = bytes(range(97, 123))
 #: Lower-cases A-Z.
