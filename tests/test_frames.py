@@ -9,8 +9,8 @@ from tickbars.functions import jsontext
 from tickbars.operators import frames as frame_ops
 
 FRAMES = [
-    '{"type":"trade","data":[{"s":"AAPL","p":150.0,"t":1678886401000,"v":10},'
-    '{"s":"BINANCE:BTCUSDT","p":"24500.5","t":1678886402000,"v":0.002,"x":[1]}]}',
+    '{"type":"trade","data":[{"s":"QXR","p":71.25,"t":1770042600500,"v":4},'
+    '{"s":"NOVEX:KLMUSDT","p":"0.5125","t":1770042601750,"v":1800,"x":[1]}]}',
     '{"type":"ping"}',
     '{"type":"news"}',
     '{bad',

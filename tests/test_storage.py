@@ -1,12 +1,16 @@
 """Storage rounding, constraint checks and the replacing upsert (bars made up for the test)."""
 
 import datetime as dt
+import os
+import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickbars import schemas
 from tickbars.operators import bars as bar_ops
+from tickbars.operators import reads
 from tickbars.sources import bar_table
 
 T = dt.datetime(2023, 3, 15, 13, 20)
@@ -54,29 +58,27 @@ def _table(spark, path):
 
 def test_upsert_replaces_inserts_and_is_idempotent(spark, scratch):
     path = f"{scratch}/bars"
-    first = bars(spark, [("AAPL", T, 150.0, 150.5, 149.5, 150.25, 50.0),
-                         ("AAPL", T + dt.timedelta(minutes=1), 151.0, 151.0, 151.0, 151.0, 30.0),
-                         ("MSFT", T, 300.0, 301.0, 300.0, 301.0, 150.0),
+    first = bars(spark, [("QXR", T, 71.5, 73.0, 71.0, 72.125, 12.0),
+                         ("QXR", T + dt.timedelta(minutes=7), 72.0, 72.0, 70.5, 70.5, 3.0),
+                         ("ZOLT", T, 8.25, 8.25, 8.0, 8.0, 640.0),
                          ("OLD", dt.datetime(2023, 3, 14, 9, 0), 1.0, 1.0, 1.0, 1.0, 1.0)])
     bar_table.create_bar_table(spark, path)
     bar_table.upsert_bars(spark, path, bar_ops.storable(first))
     other_day = f"{path}/bar_date=2023-03-14"
-    import os
     before = sorted(os.listdir(other_day))
-    update = bars(spark, [("AAPL", T, 1.0, 2.0, 1.0, 2.0, 5.0), ("AMZN", T, 3.0, 3.0, 3.0, 3.0, 1.0)])
+    update = bars(spark, [("QXR", T, 1.0, 2.0, 1.0, 2.0, 5.0), ("NEW", T, 3.0, 3.0, 3.0, 3.0, 1.0)])
     bar_table.upsert_bars(spark, path, bar_ops.storable(update))
     once = _table(spark, path)
     bar_table.upsert_bars(spark, path, bar_ops.storable(update))
     assert _table(spark, path) == once
     assert len(once) == 5
-    assert once[("AAPL", T)][:2] == (Decimal("1.0000"), Decimal("5.0000"))
-    assert once[("AMZN", T)][2] == dt.date(2023, 3, 15)
-    assert once[("MSFT", T)][1] == Decimal("150.0000")
+    assert once[("QXR", T)][:2] == (Decimal("1.0000"), Decimal("5.0000"))
+    assert once[("NEW", T)][2] == dt.date(2023, 3, 15)
+    assert once[("ZOLT", T)][1] == Decimal("640.0000")
     assert sorted(os.listdir(other_day)) == before  # untouched date keeps its files
 
 
 def test_empty_upsert_writes_nothing(spark, scratch):
-    import os
     path = f"{scratch}/bars"
     bar_table.create_bar_table(spark, path, seed=bar_ops.storable(bars(spark, [("A", T, 1.0, 1.0, 1.0, 1.0, 1.0)])))
     listing = sorted(os.walk(path))
@@ -102,3 +104,41 @@ def test_upserted_dates_have_files_of_narrow_symbol_ranges(spark, scratch):
              .agg(F.min("symbol").alias("low"), F.max("symbol").alias("high")).orderBy("bar_date", "low").collect())
     assert 2 < len(files) <= 6
     assert all(a.high <= b.low for a, b in zip(files, files[1:]) if a.bar_date == b.bar_date)
+
+
+def test_stopped_exchange_of_dates_is_finished(spark, scratch, monkeypatch):
+    path, put = f"{scratch}/bars", bar_table._put_in_place
+    days = [T + dt.timedelta(days=k) for k in range(3)]
+    bar_table.create_bar_table(spark, path, seed=bar_ops.storable(bars(spark, [(s, d, 5.0, 5.0, 5.0, 5.0, 5.0) for s in "AB" for d in days])))
+
+    def stops(*args):
+        os.rename(f"{path}/bar_date=2023-03-16", f"{scratch}/lost")  # as if the swap had got so far
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(bar_table, "_put_in_place", stops)
+    with pytest.raises(RuntimeError):
+        bar_table.upsert_bars(spark, path, bar_ops.storable(bars(spark, [("A", d, 6.0, 6.0, 6.0, 6.0, 6.0) for d in days[:2]])))
+    monkeypatch.setattr(bar_table, "_put_in_place", put)
+    assert len(_table(spark, path)) == 4
+    for _ in range(2):  # the second one finds nothing left to finish
+        bar_table.upsert_bars(spark, path, bar_ops.storable(bars(spark, [("B", days[2], 7.0, 7.0, 7.0, 7.0, 7.0)])))
+        assert {k: v[1] for k, v in _table(spark, path).items()} == {
+            (s, d): Decimal(7 if (s, d) == ("B", days[2]) else 6 if s == "A" and d != days[2] else 5) for s in "AB" for d in days}
+
+
+def test_newest_bars_come_from_the_newest_dates(spark, scratch):
+    path = f"{scratch}/bars"
+    rows = [("A", T + dt.timedelta(days=d, minutes=m), 1.0, 1.0, 1.0, 1.0, 1.0) for d in range(20) for m in range(3)] + [
+        ("RARE", T + dt.timedelta(days=d), 1.0, 1.0, 1.0, 1.0, 1.0) for d in (0, 4, 12)]
+    bar_table.create_bar_table(spark, path, seed=bar_ops.storable(bars(spark, rows)))
+    whole = bar_table.read_bar_table(spark, path)
+    for n, symbol, dates in [(1, None, 1), (3, None, 1), (4, None, 3), (500, None, 20), (2, "RARE", 20), (1, "RARE", 15), (1, "?", 20)]:
+        newest = bar_table.newest_bars(spark, path, n, symbol)
+        top = reads.latest_bars(newest, n).collect()
+        assert top == reads.latest_bars(whole if symbol is None else reads.bars_for_symbol(whole, symbol), n).collect()
+        assert newest.select("bar_date").distinct().count() <= dates
+        plan = newest._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*bar_date#\d+ >= ", plan)
+    flat = f"{scratch}/flat"
+    whole.write.parquet(flat)
+    assert reads.latest_bars(bar_table.newest_bars(spark, flat, 4), 4).collect() == reads.latest_bars(whole, 4).collect()
