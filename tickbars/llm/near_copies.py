@@ -37,7 +37,7 @@ PERCENT = 90
 #: One in so many shingles of a set, at least, leads both it and its near copy.
 LEADING = 10
 #: Segments for each difference that two linked sets may have, where only the rarest signatures are kept.
-SPREAD = 4
+SPREAD = 2
 #: Documents of a cluster that are compared with each other or another block at a time.
 BLOCK = 500
 #: Shingles of one call that compares clusters.
