@@ -27,6 +27,9 @@ JOBS = {
     "bars_reconcile": batch.bars_reconcile,
     "bars_rollup": batch.bars_rolled_up,
     "bar_gap_report": batch.bar_gaps,
+    "session_report": batch.session_report,
+    "return_correlations": batch.return_correlations,
+    "bad_print_repair": batch.bad_prints_repaired,
 }
 # Results of millions of rows are compared inside DuckDB.
 LARGE = {"bars_gap_filled": batch.bars_gap_filled}

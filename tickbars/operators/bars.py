@@ -112,6 +112,20 @@ def ohlcv(trades: DataFrame, order_by=("seq",), *, symbol: str = "s", price: str
             .select(*extra_keys, F.col("_sym").alias("symbol"), stamp.alias("timestamp"), *MEASURES))
 
 
+def with_added_trades(trades: DataFrame, added: DataFrame, order_by) -> DataFrame:
+    """Bars of the minutes that ``added`` trades fall in, from these and all ``trades`` together.
+
+    ``replayed`` counts the added trades of each minute, priced or not.
+    """
+    minute = timecols.minute_start_ms(F.col("t")).alias("_minute")
+    counts = added.groupBy("s", minute).agg(F.count("*").alias("replayed"))
+    near = trades.withColumn("_minute", minute).join(counts.select("s", "_minute"), ["s", "_minute"], "left_semi")
+    columns = ["s", "p", "t", "v", *order_by]
+    bars = ohlcv(near.select(*columns).unionByName(added.select(*columns)), order_by=order_by)
+    counts = counts.select(F.col("s").alias("symbol"), timecols.instant_from_ms(F.col("_minute")).alias("timestamp"), "replayed")
+    return bars.join(counts, BAR_KEY)
+
+
 def empty_groups(trades: DataFrame, *, symbol: str = "s", price: str = "p", time: str = "t") -> DataFrame:
     """Symbol-minutes that had trades but give no bar: every price null or NaN.
 

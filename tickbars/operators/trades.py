@@ -128,6 +128,29 @@ def _normalize(decoded: DataFrame, cols) -> DataFrame:
     ))
 
 
+# A number whose integer digits are grouped in threes by commas.
+_GROUPED = r"^[ \t\r\n]*[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?([eE][+-]?[0-9]+)?[ \t\r\n]*$"
+
+
+def repair_messages(rejects: DataFrame, keep=()) -> DataFrame:
+    """Rejected messages typed again, as ``normalize_messages`` does, after three repairs.
+
+    A missing symbol is taken from the message ``key``; a whole time beyond the
+    accepted range is in nanoseconds; commas that group a number's digits go.
+    What has another fault keeps a reason.
+    """
+    cols = [*MESSAGE_KEY, *keep]
+    texts = _decoded(rejects, [*cols, "key"])
+    key = F.when(F.is_valid_utf8(F.col("key").cast("string")), F.col("key").cast("string"))
+    time = numbers.exact_number(numbers.number_core(F.col("_t")))
+    is_nanos = (time == F.floor(time)) & (F.abs(time) > numbers.MAX_EPOCH_MS)
+    repaired = texts.withColumns({
+        "_s": F.coalesce("_s", key),
+        "_t": F.when(is_nanos, F.floor(time / 1_000_000).cast("string")).otherwise(F.col("_t")),
+        **{n: F.when(F.col(n).rlike(_GROUPED), F.replace(n, F.lit(","), F.lit(""))).otherwise(F.col(n)) for n in ("_p", "_v")}})
+    return normalize_texts(repaired, cols)
+
+
 def event_times(messages: DataFrame) -> DataFrame:
     """Epoch-millisecond member t of each JSON-object message as a UTC instant.
 

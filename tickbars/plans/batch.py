@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators import audit, frames as frame_ops, polls, reads, sessions, trades as trade_ops
+from tickbars.operators import audit, frames as frame_ops, market, polls, prints, reads, sessions, trades as trade_ops
 from tickbars.operators import bars as bar_ops
 from tickbars.operators.watchlist import keep_watched
 from tickbars.sources import bar_table, topic
@@ -129,6 +129,12 @@ def bars_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
+def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watched symbol's prices, volume and change in every trading session."""
+    return market.session_report(ticks(spark, data_dir), read_table(spark, data_dir, "watchlist"),
+                                 read_table(spark, data_dir, "trading_hours"))
+
+
 # ----------------------------------------------------------------- trade topic
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,6 +328,11 @@ def bars_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "trading_hours"))
 
 
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every two symbols move together, from their hourly returns."""
+    return market.return_correlations(stored_bars(spark, data_dir))
+
+
 def bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where stored bars and bars recomputed from trade records disagree."""
     recomputed = audit.recompute_storable(ticks(spark, data_dir))
@@ -353,6 +364,28 @@ def ticks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_and_read(spark, data_dir, bar_ops.storable(bars), "backfill")
 
 
+def rejects_replayed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that gain trades once repairable rejects are replayed; they are upserted into the bar table.
+
+    Messages that stay rejected are written apart with their reason.
+    """
+    typed = trade_ops.normalize_messages(messages(spark, data_dir), keep=("key", "value"))
+    faulty = F.col("reason").isNotNull()
+    typed = stage(trade_ops.each_once(typed.withColumns({c: F.when(faulty, F.col(c)) for c in ("key", "value")})), "typed")
+    repaired = stage(trade_ops.repair_messages(trade_ops.rejected(typed), keep=("value",)), "repaired")
+    stage(trade_ops.rejected(repaired).select(*trade_ops.MESSAGE_KEY, "reason", "value"), "still-rejected")
+    bars = bar_ops.storable(bar_ops.with_added_trades(trade_ops.accepted(typed), trade_ops.accepted(repaired), MESSAGE_ORDER), keep=["replayed"])
+    bars = stage(bars, "replayed-bars")
+    bar_table.upsert_bars(spark, seeded_bar_table(spark, data_dir, "replay"), bars)
+    return bars.select("timestamp", "symbol", "replayed", "open", "high", "low", "close", "volume")
+
+
+def bad_prints_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes with plainly wrong prices, and their bars without them; the wrong prints are written apart."""
+    trades = ticks(spark, data_dir)
+    return prints.repaired_bars(trades, stage(prints.bad_prints(trades), "bad-prints"))
+
+
 def bars_etl_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic-to-table job over the whole landed topic: whole bars upserted."""
     return upsert_and_read(spark, data_dir, bar_ops.storable(topic_bars(spark, data_dir)), "etl")
