@@ -216,6 +216,47 @@ def test_quality_measures(spark):
     assert (got[3].n_words, got[3].base_failed) == (0, True)
 
 
+@pytest.mark.parametrize("few", [100_000, 0])
+def test_hosts_are_judged_by_shrunken_failure_rates(spark, monkeypatch, few):
+    monkeypatch.setattr(host_quality, "FEW_HOSTS", few)
+    good, odd = " ".join(f"word{i}" for i in range(40)), " ".join(f"#{i}" for i in range(40))  # the latter passes the base rules
+    hosts = {f"h{k}": (20, k % 3) for k in range(30)} | {"bad": (200, 190), "small": (1, 1), "half": (40, 20)}
+    rows = [(h, odd if i < failed else good) for h, (n, failed) in hosts.items() for i in range(n)] + [(None, odd), (None, good)]
+    got = host_quality.judge_documents(spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string"))
+    rates = np.array([f / n for n, f in hosts.values()])
+    mean = sum(f for _, f in hosts.values()) / sum(n for n, _ in hosts.values())
+    between = rates.var() - mean * (1 - mean) * np.mean([1 / n for n, _ in hosts.values()])
+    weight = max(mean * (1 - mean) / between - 1, 1)
+    verdict = {h: (f + mean * weight) / (n + weight) for h, (n, f) in hosts.items()}
+    assert verdict["bad"] > 0.5 and verdict["h0"] < 0.1
+    result = {r.doc_id: r for r in got.collect()}
+    assert len(result) == len(rows)
+    for i, (host, _) in enumerate(rows):
+        assert result[i].kept == (host is None or verdict[host] <= 0.5) and not result[i].base_failed
+        assert host is None or result[i].host_rate == pytest.approx(verdict[host])
+
+
+def test_notices_of_every_length_are_found_among_other_words(spark):
+    pick = random.Random(11)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(6)) for _ in range(4000)]
+    notices = {f"N{size}-{k}": [" ".join(pick.sample(words, size))] for size in (5, 6, 8, 13, 40, 150) for k in range(2)}
+    rows = []
+    for name, (text,) in notices.items():
+        for _ in range(60):
+            before, after = (" ".join(pick.choices(words, k=30)) for _ in range(2))
+            rows.append((len(rows), f"{before} {text.upper()}, {after}", name))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, name string"), notices)
+    got = {r.doc_id: r.licenses for r in found.collect()}
+    assert sum(got[i] == [name] for i, _, name in rows) / len(rows) > 0.99
+
+
+def test_whole_license_texts_are_templates(spark):
+    texts = [(name, text) for name, own in licenses.LICENSES.items() for text in own]
+    rows = [(i, f"some words before it\n{t}\nand others behind it") for i, (_, t) in enumerate(texts)]
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: name in got[i] for i, (name, _) in enumerate(texts)} == dict.fromkeys(range(len(texts)), True)
+
+
 def test_licenses(spark):
     rows = [(1, "x y z.\nReleased under the MIT License. More"), (2, "the MIT was released under"), (3, None), (4, "a " * 50)]
     got = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.tables import staged
 
+#: Verdicts on so many hosts, a few megabytes, are sent to every task.
+FEW_HOSTS = 100_000
+#: Parts that each host's documents are dealt into where there are more hosts.
+PARTS = 32
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 _NOT_WORD_STARTS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -89,6 +93,15 @@ def host_verdicts(measured: DataFrame, most_failing: float) -> DataFrame:
             .withColumn("host_kept", F.col("host_rate") <= most_failing))
 
 
+def _with_verdicts(measured: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each document with its host's verdict, without bringing a busy host's documents together."""
+    if hosts.count() <= FEW_HOSTS:
+        return measured.join(F.broadcast(hosts), "source", "left")
+    parts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = measured.withColumn("part", F.pmod(F.xxhash64("doc_id", "n_words", "word_chars"), F.lit(PARTS)).cast("int"))
+    return dealt.join(parts, ["source", "part"], "left")
+
+
 def judge_documents(docs: DataFrame, most_failing: float = 0.5) -> DataFrame:
     """Measure ``doc_id, text, source`` rows and decide which to keep.
 
@@ -100,7 +113,7 @@ def judge_documents(docs: DataFrame, most_failing: float = 0.5) -> DataFrame:
     """
     m = F.pandas_udf(_measured, ", ".join(f"{name} long" for name in MEASURES))(F.col("text").cast("binary"))
     measured = staged(docs.select("doc_id", "source", m.alias("m")).select("doc_id", "source", "m.*"), "quality")
-    judged = measured.join(host_verdicts(measured, most_failing), "source", "left")
+    judged = _with_verdicts(measured, staged(host_verdicts(measured, most_failing), "hosts"))
     return judged.select(
         "doc_id", *MEASURES,
         fails_base().alias("base_failed"),

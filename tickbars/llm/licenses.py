@@ -14,22 +14,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Wording of common licence notices.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License",
-                  "Licensed under CC BY 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "it under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
+from tickbars.llm.license_texts import LICENSES
+
 SHINGLE = 5
 #: A shingle is in two windows of two and misses both minima of a band in one case of three:
 #: with six bands even a notice of one shingle is met in 998 of 1000 cases, longer ones nearly always.
@@ -47,16 +33,22 @@ def with_shingles(rows: DataFrame) -> DataFrame:
     return rows.withColumn("s", F.transform(side_by_side, lambda run: F.xxhash64(run))).drop("text", "words")
 
 
-def _salt(band: int) -> int:
-    return (band + 1) * 0x1E3779B97F4A7C15 % (1 << 63)
+def _ranks(shingle: Column) -> Column:
+    """The shingle's rank in each band."""
+    return F.array(*(F.xxhash64(shingle, F.lit(band)) for band in range(BANDS)))
 
 
-def _notice_shingles(docs: DataFrame, notices: dict[str, list[str]]) -> list[tuple[str, list[int]]]:
-    rows = docs.sparkSession.createDataFrame([(n, t) for n, texts in notices.items() for t in texts], "name string, text string")
-    return [(r[0], r[1]) for r in with_shingles(rows).select("name", F.array_distinct("s")).collect() if r[1]]
+def _notices(docs: DataFrame, texts: dict[str, list[str]]) -> tuple[list[tuple[str, list[int]]], list[list[int]]]:
+    """Each notice's name and shingles, and for each band all minima that windows of notices can have."""
+    rows = docs.sparkSession.createDataFrame([(n, t) for n, own in texts.items() for t in own], "name string, text string")
+    known = with_shingles(rows).select("name", "s", F.transform("s", _ranks).alias("r")).where(F.size("s") > 0).collect()
+    # At a notice's edge the window's other shingle is not the notice's, so each rank can also be the minimum by itself.
+    minima = [sorted({min(x[band], y[band]) for n in known for x, y in zip(n.r, n.r[1:])} | {x[band] for n in known for x in n.r})
+              for band in range(BANDS)]
+    return [(n.name, list(dict.fromkeys(n.s))) for n in known], minima
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = LICENSES) -> DataFrame:
     """The licences each text names: ``doc_id, licenses, n_licenses``.
 
     ``licenses`` is a sorted list of names from ``notices`` (name to wordings of
@@ -64,18 +56,14 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
     a stretch of twice its length. One row per input row; null, empty and
     shorter texts have no licence.
     """
-    known = _notice_shingles(docs, notices)
-    minima = [sorted({min(a ^ _salt(b), c ^ _salt(b)) for _, s in known for a, c in zip(s, s[1:])}
-                     | {x ^ _salt(b) for _, s in known for x in s}) for b in range(BANDS)]
-    hashed = with_shingles(docs.select("doc_id", "text"))
+    known, minima = _notices(docs, notices)
+    hashed = with_shingles(docs.select("doc_id", "text")).withColumn("r", F.transform("s", _ranks))
 
     def met(pair: Column) -> Column:
-        def lowest(band: int) -> Column:
-            return F.least(pair["a"].bitwiseXOR(F.lit(_salt(band))), pair["b"].bitwiseXOR(F.lit(_salt(band))))
-        return reduce(or_, (lowest(band).isin(minima[band]) for band in range(BANDS)))
+        return reduce(or_, (F.least(pair["a"][band], pair["b"][band]).isin(minima[band]) for band in range(BANDS)))
 
-    following = F.concat(F.slice("s", 2, F.greatest(F.size("s"), F.lit(1))), F.slice("s", -1, 1))
-    pairs = F.when(F.size("s") > 0, F.zip_with("s", following, lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
+    following = F.concat(F.slice("r", 2, F.greatest(F.size("r"), F.lit(1))), F.slice("r", -1, 1))
+    pairs = F.when(F.size("r") > 0, F.zip_with("r", following, lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
     places = F.filter(F.transform(pairs, lambda pair, i: F.when(met(pair), i + 1)), lambda i: i.isNotNull())
     marked = hashed.select("doc_id", "s", F.coalesce(places, F.array().cast("array<int>")).alias("places"))
 
