@@ -71,5 +71,6 @@ def test_only_whole_json_texts_are_frames(spark):
     broken = ['{"type":"ping"}}', '{"type":"ping"}{"type":"x"}', '{"type":"ping"} junk }', '1 2', '1],[2', '', '{"type":']
     whole = ['{"type":"ping"}', ' {"type":"ping", "a":[1,2]} ', '[1]', '1', 'null', '"x"']
     df = spark.createDataFrame([(t,) for t in broken + whole], "text string")
-    rows = df.select("text", jsontext.parse(F.col("text")).isNotNull().alias("ok")).collect()
+    parsed = jsontext.first_of_pair(F.col("text"), jsontext.parse_pair(F.col("text")))
+    rows = df.select("text", parsed.isNotNull().alias("ok")).collect()
     assert {r.text for r in rows if r.ok} == set(whole)

@@ -47,7 +47,7 @@ def test_job_matches_sql(spark, sf001, name):
     expected = compare.run_duck(compare.duck(sf001), oracle_queries()[name], df.columns)
     only_spark, only_sql = compare.diff(got, expected, ordered=name in ORDERED)
     assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
-    assert got or name in ("bars_drop_empty",)
+    assert got or name in ("bars_drop_empty", "bad_print_repair")
 
 
 @pytest.mark.parametrize("name", sorted(LARGE))

@@ -50,7 +50,7 @@ def test_range_read_prunes_dates(spark, sf001, scratch):
 
 def test_decoding_runs_once_per_message(spark, sf001):
     text = optimized(batch.accepted_trades(spark, sf001))
-    assert text.count("parseJson") == 2  # once in an array and once as a member
+    assert text.count("parseJson") == 1
 
 
 def test_recent_bound_prunes_dates(spark, sf001, scratch):

@@ -13,32 +13,21 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
-# Stands behind a text to show that the parser read all of it, and no more than one value.
-_END = "#end#"
+def parse_pair(text: Column) -> Column:
+    """VARIANT of an array of the JSON text and the text's own hash; ``first_of_pair`` takes the text's value out.
 
-
-def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when the text is not JSON (empty included).
-
-    The parser stops after the first value and ignores what follows. So the text is
-    read as the first of two elements of an array: it is one JSON value exactly if
-    the second element is the one put there, and no third follows.
+    The parser stops after the first value and ignores what follows. So a text is one
+    JSON value exactly if the array's second element is the hash, which no text holds
+    of itself, and no third follows. Put the two steps in projections of their own: the
+    second reads the first one's result several times.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    parsed = F.when((F.try_variant_get(both, "$[1]", "string") == F.lit(_END))
-                    & F.variant_get(both, "$[2]", "variant").isNull(), F.variant_get(both, "$[0]", "variant"))
-    return F.when(text.contains(_END), _parse_twice(text)).otherwise(parsed)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def _parse_twice(text: Column) -> Column:
-    """As ``parse``, for texts that hold the end mark themselves.
-
-    A text is one JSON value exactly if it can stand alone in an array and as a member
-    of an object: no closing bracket or comma too many fits both.
-    """
-    listed = F.coalesce(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), F.parse_json(F.lit("[0,0]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(named, "$.v", "variant"))
+def first_of_pair(text: Column, pair: Column) -> Column:
+    """VARIANT of a JSON text from its ``parse_pair``, or null when the text is not JSON (empty included)."""
+    whole = (F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(text: Column, variant: Column) -> Column:

@@ -26,7 +26,8 @@ def _envelope(frames: DataFrame, *keep) -> DataFrame:
     """``keep`` plus kind, type and _items (the data elements as VARIANTs when
     data is an array). The frame is parsed once; later filters on kind read
     the computed column (see ``fence``)."""
-    parsed = frames.select("frame_id", *keep, "value", jsontext.parse(F.col("value")).alias("_v"))
+    pairs = frames.select("frame_id", *keep, "value", jsontext.parse_pair(F.col("value")).alias("_pair"))
+    parsed = pairs.select("frame_id", *keep, "value", jsontext.first_of_pair(F.col("value"), F.col("_pair")).alias("_v"))
     typed = parsed.select(
         "frame_id", *keep,
         F.col("_v").isNotNull().alias("_json"),

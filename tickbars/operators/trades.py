@@ -38,10 +38,9 @@ def _decoded(messages: DataFrame, keep, value: str = "value", as_written: bool =
     ``as_written`` keeps numbers in the form they were written, not only their value."""
     keep = list(keep)
     text = messages.select(*keep, F.col(value).cast("string").alias("_text"))
-    parsed = text.select(
-        *keep, "_text",
-        F.when(F.coalesce(F.is_valid_utf8("_text"), F.lit(False)),
-               jsontext.parse(F.col("_text"))).alias("_json"))
+    pairs = text.select(*keep, "_text", F.when(F.coalesce(F.is_valid_utf8("_text"), F.lit(False)),
+                                               jsontext.parse_pair(F.col("_text"))).alias("_pair"))
+    parsed = pairs.select(*keep, "_text", jsontext.first_of_pair(F.col("_text"), F.col("_pair")).alias("_json"))
     fields = ("s", "p", "t", "v")
     pieces = parsed.select(
         *keep, jsontext.is_object(F.col("_text"), F.col("_json")).alias("_obj"),
