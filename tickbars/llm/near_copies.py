@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.links import connected_components
-from tickbars.llm.tables import staged
+from tickbars.llm.tables import staged, staged_alone
 from tickbars.llm.texts import LOWER, steps
 
 #: Words of a shingle, unless the caller says otherwise.
@@ -320,6 +320,11 @@ def near_copy_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
     nothing. Rows without an id get no component and link nothing; ids should be
     unique, and rows that share one are linked.
     """
+    # The sketches of all sets take much more room than the groups, which the caller may use for long.
+    return staged_alone(lambda: _groups(docs, shingle, percent), "near-copy-groups")
+
+
+def _groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def sketched(some: DataFrame, name: str, sign: Callable) -> DataFrame:
