@@ -89,10 +89,19 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(jpath).close()
 
 
-def set_time(spark: SparkSession, path: str, milliseconds: int) -> None:
-    """Set a file's modification time."""
-    fs, jpath = _fs(spark, path)
-    fs.setTimes(jpath, milliseconds, -1)
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files that match a pattern with ``*``."""
+    fs, jpattern = _fs(spark, pattern)
+    return [f.getPath().toString() for f in fs.globStatus(jpattern)]
+
+
+def set_times(spark: SparkSession, milliseconds: dict[str, int]) -> None:
+    """Set the modification times of some files of one file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = None
+    for file, time in milliseconds.items():
+        fs = fs or _fs(spark, file)[0]
+        fs.setTimes(path(file), time, -1)
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:
