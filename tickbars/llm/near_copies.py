@@ -8,7 +8,8 @@ lacks one shingle also counts as agreement; the cheaper way is chosen by band.
 
 Below a similarity of 0.9 segments are small, and matching them all would cost too
 much. There a set must first show that other sets have enough of its leading
-shingles, which sets without a near copy seldom do.
+shingles, which sets without a near copy seldom do. Of its signatures it keeps only
+the rarest, so that passages shared by many texts don't tie unlike texts together.
 
 Sets that agree in a segment form candidate clusters, and only a cluster's texts
 are brought together and compared exactly. Copies with equal sets are compared
