@@ -13,6 +13,8 @@ from tickbars.functions import numbers
 #: Event times further from 1970, some ten million years, count as equally far.
 _FURTHEST_MS = 4 * 10 ** 17
 _HOUR = 3600
+#: Steps of a stored price in one unit of money: prices have four decimals.
+_STEPS = 10_000
 
 
 def _arrival(t: Column, seq: Column) -> Column:
@@ -73,9 +75,13 @@ def session_report(trades: DataFrame, watchlist: DataFrame, hours: DataFrame) ->
 
 
 def hourly_returns(bars: DataFrame) -> DataFrame:
-    """``symbol, hour, change`` of each symbol's hourly close against the hour just before; gaps give none."""
+    """``symbol, hour, change`` of each symbol's hourly close against the hour just before; gaps give none.
+
+    Closes are taken in whole price steps, so that equal changes are equal at every price.
+    """
     hour = F.floor(F.unix_seconds("timestamp") / _HOUR)
-    closes = bars.groupBy("symbol", hour.alias("hour")).agg(F.max_by("close", "timestamp").cast("double").alias("close"))
+    steps = (F.max_by("close", "timestamp") * _STEPS).cast("double")
+    closes = bars.groupBy("symbol", hour.alias("hour")).agg(steps.alias("close"))
     before = Window.partitionBy("symbol").orderBy("hour")
     follows = F.lag("hour").over(before) == F.col("hour") - 1
     last = F.when(follows, F.nullif(F.lag("close").over(before), F.lit(0.0)))
@@ -85,11 +91,14 @@ def hourly_returns(bars: DataFrame) -> DataFrame:
 def return_correlations(bars: DataFrame) -> DataFrame:
     """Pearson correlation of the hourly returns of every two symbols, over the hours that both have.
 
-    The result has a row for each pair of symbols, whatever the length of the series:
-    pairs are summed within each task before they are shuffled.
+    It is null where the returns of either symbol are all equal. The result has a row for
+    each pair of symbols, whatever the length of the series: pairs are summed within each
+    task before they are shuffled.
     """
     returns = hourly_returns(bars)
     a, b = returns.toDF("symbol_a", "hour", "_a"), returns.toDF("symbol_b", "hour", "_b")
+    # Not corr(), which divides by zero for equal returns before any condition on its result applies.
+    spread = F.stddev_pop("_a") * F.stddev_pop("_b")
     varies = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
     return (a.join(b, "hour").where(F.col("symbol_a") < F.col("symbol_b")).groupBy("symbol_a", "symbol_b")
-            .agg(F.count("*").alias("hours"), F.when(varies, F.corr("_a", "_b")).alias("correlation")))
+            .agg(F.count("*").alias("hours"), F.when(varies, F.covar_pop("_a", "_b") / F.nullif(spread, F.lit(0.0))).alias("correlation")))

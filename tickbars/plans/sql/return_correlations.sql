@@ -1,6 +1,6 @@
 -- Correlation of the hourly returns of every two symbols over the hours that both have.
 WITH closes AS (
-  SELECT symbol, epoch_us("timestamp") // 3600000000 AS hour, arg_max(close, "timestamp")::DOUBLE AS close
+  SELECT symbol, epoch_us("timestamp") // 3600000000 AS hour, (arg_max(close, "timestamp") * 10000)::DOUBLE AS close
   FROM bars_1min GROUP BY ALL
 ),
 returns AS (
