@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.tables import staged
-from tickbars.llm.texts import WORDS, steps
+from tickbars.llm.texts import WORDS, one_by_one, steps
 
+#: Bytes of text in a segment of the index, which lists each of its words once.
+SEGMENT_BYTES = 2_000_000
 #: Characters of benchmark text that one search carries to every task; longer benchmarks take several.
 BLOCK_CHARS = 8_000_000
 INDEX = "doc_ids array<long>, sizes array<long>, terms binary, counts binary, postings binary"
@@ -46,7 +48,7 @@ def _segment(ids: list[int | None], texts: list[bytes]) -> dict:
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, done = batch["doc_id"].to_pylist(), 0
-        for texts in steps(batch["text"].to_pylist()):
+        for texts in steps(one_by_one(batch["text"]), SEGMENT_BYTES):
             row = _segment(ids[done:done + len(texts)], texts)
             done += len(texts)
             yield pa.RecordBatch.from_pylist([row], schema=pa.schema({

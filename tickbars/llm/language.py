@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.texts import held_out, steps
+from tickbars.llm.texts import held_out, one_by_one, steps
 
 UNKNOWN = "und"
 #: Letters in one case, one symbol for all other ASCII, and every byte of non-ASCII characters.
@@ -24,7 +24,7 @@ SYMBOL = np.array([b - 127 + 26 if b >= 128 else b - 96 if 97 <= b < 123 else b
                    for b in range(256)], np.int32)
 N_SYMBOLS = int(SYMBOL.max()) + 1
 #: Bytes of text scored at a time; each takes some 30 bytes of arrays.
-STEP = 1_000_000
+STEP = 250_000
 
 
 def _trigrams(texts: list[bytes], symbol: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,11 +42,9 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Trigrams of each language with their counts; only those seen are held."""
     counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        by_lang: dict[str, list[bytes]] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            by_lang.setdefault(lang, []).append(text)
-        for lang, own in by_lang.items():
-            for texts in steps(own, STEP):
+        for lang in batch["lang"].unique().to_pylist():
+            own = batch["text"].filter(pc.equal(batch["lang"], lang))
+            for texts in steps(one_by_one(own), STEP):
                 codes, spans = _trigrams(texts, SYMBOL, N_SYMBOLS)
                 between = spans[:-1, 1]
                 seen, n = np.unique(np.delete(codes, np.append(between, between + 1)), return_counts=True)
@@ -123,17 +121,18 @@ def with_languages(docs: DataFrame) -> DataFrame:
         return docs.withColumns({"has_letter": has_letter, "lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trees = ContextTrees(shared.value)
         languages = np.array(trees.languages, object)
         for batch in batches:
             best, score = [], []
-            for texts in steps(batch, STEP):
+            for texts in steps(one_by_one(batch), STEP):
                 bits = trees.code_lengths(texts)
                 best.append(bits.argmin(1))
                 score.append(1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1))
-            yield pd.DataFrame({"lang": languages[np.concatenate(best)], "score": np.concatenate(score).round(6)})
+            yield pa.StructArray.from_arrays([pa.array(languages[np.concatenate(best)], pa.string()),
+                                              pa.array(np.concatenate(score).round(6))], ["lang", "score"])
 
     judged = docs.withColumns({"has_letter": has_letter, "_p": predict(F.col("text").cast("binary"))})
     return judged.withColumns({

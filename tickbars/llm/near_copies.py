@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.links import connected_components
 from tickbars.llm.tables import staged, staged_alone
-from tickbars.llm.texts import LOWER, steps
+from tickbars.llm.texts import LOWER, one_by_one, steps
 
 #: Words of a shingle, unless the caller says otherwise.
 SHINGLE = 3
@@ -170,7 +170,7 @@ def _sketch(shingle: int, sign: Callable[[np.ndarray, np.ndarray], list[tuple[np
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch["doc_id"], 0
-            for texts in steps(batch["text"].to_pylist()):
+            for texts in steps(one_by_one(batch["text"])):
                 hashes, sizes = shingle_sets(texts, shingle)
                 found = sign(hashes, sizes)
                 ends = np.cumsum(sizes)

@@ -8,11 +8,12 @@ from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text that one vectorised step holds at a time; its arrays take up to 40 times as much.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 500_000
 
 _LETTERS = bytes(range(97, 123))
 #: Lower-cases A-Z.
@@ -26,6 +27,11 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 WORDS_AT_ONCE = 500_000
 
 
+def one_by_one(column: pa.Array) -> Iterator[bytes | None]:
+    """The texts of a column, each made a Python object only when it is asked for."""
+    return (text.as_py() for text in column)
+
+
 def steps(texts: Iterable[bytes | None], most: int = STEP_BYTES) -> Iterator[list[bytes]]:
     """Cut a batch into lists of whole texts of about ``most`` bytes; null becomes empty."""
     step, size = [], 0
